@@ -1,0 +1 @@
+"""Reference SQL (DuckDB dialect) stating the results of jobs whose output is fixed."""
