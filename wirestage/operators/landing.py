@@ -62,14 +62,17 @@ def page_counts(latest: DataFrame, settings: DataFrame) -> DataFrame:
         *REQUEST_KEY,
         F.when(is_readable(F.col("_p")), F.col("_p.totalResults")).alias("total_results"),
     )
+    # least/greatest skip NULLs, so the unknown total is handled first: a
+    # missing or unreadable page 1 leaves the count NULL, never the cap.
     n = F.ceil(F.col("total_results") / F.lit(PAGE_SIZE)).cast("int")
     capped = F.when(F.col("max_pages").isNull(), n).otherwise(F.least(n, F.col("max_pages")))
+    n_pages = F.when(F.col("total_results").isNotNull(), F.greatest(capped, F.lit(0)))
     return settings.join(first, REQUEST_KEY, "left").select(
         *REQUEST_KEY,
         "max_pages",
         "min_rows",
         "total_results",
-        F.greatest(capped, F.lit(0)).cast("int").alias("n_pages"),
+        n_pages.cast("int").alias("n_pages"),
     )
 
 

@@ -9,6 +9,16 @@ from wirestage.functions.text import is_blank, normalize_topic
 from wirestage.operators.gate import staged_counts, volume_alerts, volume_gate
 from wirestage.operators.landing import latest_landings, latest_settings, page_counts
 from wirestage.plans import DEFAULT_LOAD_TS
+from wirestage.plans.reference_sql import (
+    ALL_ARTICLES_CTES,
+    LOAD_TS,
+    PUBLISHED,
+    READABLE,
+    STAGE_CTES,
+    STAGING_COLS,
+    TOPIC,
+    VERDICT_CTES,
+)
 from wirestage.schemas import PAGE_KEY, REQUEST_KEY, STAGING_COLUMNS
 from wirestage.session import workspace
 from wirestage.sinks.tables import write_by_batch
@@ -319,3 +329,152 @@ def assign_record_ids_job(spark: SparkSession, tables_dir: str, start: int = 1)
         "description", "content", "source_name", "source_id", "load_timestamp",
     ]
     return assign_record_ids(_staged(spark, tables_dir), order, start)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+LATE_ARTICLES_SQL = """SELECT batch_id, topic, language, url, publishedat, load_timestamp,
+  CASE WHEN publishedat < load_timestamp - INTERVAL 720 HOURS THEN 'old' ELSE 'future' END AS lateness
+FROM staged_articles
+WHERE publishedat IS NOT NULL
+  AND (publishedat < load_timestamp - INTERVAL 720 HOURS OR publishedat > load_timestamp)"""
+
+COUNT_ROWS_SQL = f"""SELECT batch_id, topic, language, sum(n) AS n_rows, count(*) AS n_distinct
+FROM (SELECT {STAGING_COLS}, count(*) AS n FROM staged_articles GROUP BY ALL) GROUP BY batch_id, topic, language"""
+
+URL_TITLE_CONFLICTS_SQL = """SELECT batch_id, url,
+  count(DISTINCT title) + max(CASE WHEN title IS NULL THEN 1 ELSE 0 END) AS n_titles, count(*) AS n_rows
+FROM staged_articles WHERE url IS NOT NULL GROUP BY batch_id, url
+HAVING count(DISTINCT title) + max(CASE WHEN title IS NULL THEN 1 ELSE 0 END) >= 2"""
+
+CHECK_PRIMARY_KEY_SQL = """SELECT batch_id, topic, language, url, count(*) AS n_rows
+FROM staged_articles GROUP BY batch_id, topic, language, url
+HAVING count(*) > 1 OR batch_id IS NULL OR topic IS NULL OR language IS NULL OR url IS NULL"""
+
+NULL_PROFILE_BY_BATCH_SQL = " UNION ALL ".join(
+    f"""SELECT batch_id, '{c}' AS column_name, count(*) AS n_rows,
+  count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+  {"0" if c == "publishedat" else f"count(*) FILTER (WHERE {c} IS NOT NULL AND regexp_full_match({c}, '[ \\t\\n\\x0B\\f\\r]*'))"} AS n_blank
+FROM staged_articles GROUP BY batch_id"""
+    for c in PROFILED_COLUMNS
+)
+
+# Settings and verdicts over the staging table.
+_STAGED_VERDICT_CTES = f"""
+settings AS (
+  SELECT batch_id, topic, language, requested_at, min_rows, max_pages FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, topic, language
+      ORDER BY requested_at DESC, min_rows DESC NULLS LAST, max_pages DESC NULLS LAST) AS rn
+    FROM news_requests) WHERE rn = 1),
+staged AS (SELECT * FROM staged_articles),
+{VERDICT_CTES}"""
+
+VOLUME_GATE_SQL = f"WITH {_STAGED_VERDICT_CTES} SELECT * FROM verdicts"
+
+GATE_PASS_RATE_BY_TOPIC_SQL = f"""WITH {_STAGED_VERDICT_CTES}
+SELECT {TOPIC.format(t="topic")} AS topic, language, count(*) AS n_requests,
+       count(*) FILTER (WHERE passed) AS n_passed, count(*) FILTER (WHERE NOT passed) AS n_failed,
+       count(*) FILTER (WHERE passed) / count(*) AS pass_rate
+FROM verdicts GROUP BY ALL"""
+
+BATCH_RECONCILIATION_SQL = f"""WITH {_STAGED_VERDICT_CTES},
+dist AS (SELECT DISTINCT {STAGING_COLS} FROM staged_articles),
+per AS (
+  SELECT batch_id, topic, language, count(*) AS n_distinct,
+         count(*) FILTER (WHERE author IS NULL OR description IS NULL) AS n_incomplete
+  FROM dist GROUP BY ALL)
+SELECT v.batch_id, v.topic, v.language, v.passed, v.n_rows AS staged,
+       v.n_rows - coalesce(p.n_distinct, 0) AS duplicates,
+       coalesce(p.n_incomplete, 0) AS incomplete,
+       CASE WHEN v.passed THEN coalesce(p.n_distinct - p.n_incomplete, 0) ELSE 0 END AS loaded,
+       CASE WHEN v.passed THEN 0 ELSE coalesce(p.n_distinct - p.n_incomplete, 0) END AS gated_out
+FROM verdicts v LEFT JOIN per p USING (batch_id, topic, language)"""
+
+RUN_VERDICTS_SQL = f"WITH {STAGE_CTES}, {VERDICT_CTES} SELECT * FROM verdicts"
+
+PAGE_PLAN_AUDIT_SQL = f"""WITH {STAGE_CTES},
+per_page AS (SELECT batch_id, topic, language, page, count(*) AS landings FROM response_pages GROUP BY ALL),
+per_req AS (
+  SELECT p.batch_id, p.topic, p.language, count(*) AS landed_pages,
+         count(*) FILTER (WHERE p.page BETWEEN 1 AND pl.n_pages) AS within,
+         count(*) FILTER (WHERE p.page > pl.n_pages) AS above,
+         count(*) FILTER (WHERE pl.n_pages IS NULL AND p.page <> 1) AS not_first,
+         sum(p.landings) AS landings
+  FROM per_page p JOIN plan pl USING (batch_id, topic, language) GROUP BY ALL)
+SELECT pl.batch_id, pl.topic, pl.language, pl.n_pages,
+       CAST(coalesce(r.landed_pages, 0) AS INTEGER) AS landed_pages,
+       CAST(CASE WHEN pl.n_pages IS NULL THEN 0 ELSE pl.n_pages - coalesce(r.within, 0) END AS INTEGER) AS missing_pages,
+       CAST(CASE WHEN pl.n_pages IS NULL THEN coalesce(r.not_first, 0) ELSE coalesce(r.above, 0) END AS INTEGER) AS extra_pages,
+       CAST(coalesce(r.landings, 0) - coalesce(r.landed_pages, 0) AS INTEGER) AS repeat_landings
+FROM plan pl LEFT JOIN per_req r USING (batch_id, topic, language)"""
+
+LANDING_DELAY_PER_REQUEST_SQL = f"""WITH {STAGE_CTES},
+fetches AS (SELECT batch_id, topic, language, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+          FROM response_pages GROUP BY ALL)
+SELECT s.batch_id, s.topic, s.language, s.requested_at, f.first_fetch, f.last_fetch,
+       CAST(floor((epoch_us(f.last_fetch) - epoch_us(s.requested_at)) / 1000000.0) AS BIGINT) AS delay_seconds,
+       f.last_fetch > s.requested_at + INTERVAL 24 HOURS AS late
+FROM settings s JOIN fetches f USING (batch_id, topic, language)"""
+
+_CLASS = (
+    "CASE WHEN NOT {r} THEN 'error' WHEN CAST(json_extract(body, '$.totalResults') AS BIGINT) = 0 THEN 'empty' "
+    "WHEN CAST(json_extract(body, '$.totalResults') AS BIGINT) <= 100 THEN 'single_page' ELSE 'multi_page' END"
+).format(r=READABLE.format(b="body"))
+
+CLASSIFY_RESPONSES_SQL = f"""SELECT batch_id, topic, language, page, fetched_at, {_CLASS} AS response_class
+FROM response_pages"""
+
+FETCH_STATUS_DAILY_SQL = f"""SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date, {_CLASS} AS response_class,
+       count(*) AS n_pages
+FROM response_pages GROUP BY ALL"""
+
+PARSE_RESPONSES_SQL = f"""SELECT batch_id, topic, language, page, fetched_at, {READABLE.format(b="body")} AS readable,
+  CASE WHEN {READABLE.format(b="body")} THEN CAST(json_extract(body, '$.totalResults') AS BIGINT) END AS total_results,
+  CASE WHEN {READABLE.format(b="body")} THEN CAST(coalesce(json_array_length(body, '$.articles'), 0) AS INTEGER) END AS n_articles
+FROM response_pages"""
+
+EXPLODE_ARTICLES_SQL = f"""WITH {ALL_ARTICLES_CTES}
+SELECT batch_id, topic, language, page, fetched_at, position,
+       json_extract_string(a, '$.source.id') AS source_id,
+       json_extract_string(a, '$.source.name') AS source_name,
+       json_extract_string(a, '$.author') AS author,
+       json_extract_string(a, '$.title') AS title,
+       json_extract_string(a, '$.description') AS description,
+       json_extract_string(a, '$.url') AS url,
+       json_extract_string(a, '$.urlToImage') AS url_to_image,
+       json_extract_string(a, '$.publishedAt') AS published_at,
+       json_extract_string(a, '$.content') AS content
+FROM all_articles"""
+
+FLATTEN_SOURCE_SQL = f"""WITH {ALL_ARTICLES_CTES}
+SELECT batch_id, topic, language, page, position,
+       json_extract_string(a, '$.source.name') AS source_name,
+       json_extract_string(a, '$.source.id') AS source_id
+FROM all_articles"""
+
+PARSE_PUBLISHED_SQL = f"""WITH {ALL_ARTICLES_CTES}
+SELECT batch_id, topic, language, page, position,
+       json_extract_string(a, '$.publishedAt') AS published_at,
+       {PUBLISHED.format(p="json_extract_string(a, '$.publishedAt')")} AS publishedat
+FROM all_articles"""
+
+UNPARSEABLE_PUBLISH_TIMES_SQL = f"""SELECT batch_id, topic, language, page, position, published_at
+FROM ({PARSE_PUBLISHED_SQL}) WHERE published_at IS NOT NULL AND publishedat IS NULL"""
+
+SELECT_FEED_SQL = "SELECT * FROM response_pages WHERE topic = 'open data' AND language = 'en'"
+
+DEDUP_ROWS_SQL = f"SELECT DISTINCT {STAGING_COLS} FROM staged_articles"
+
+DROP_INCOMPLETE_SQL = f"SELECT {STAGING_COLS} FROM staged_articles WHERE author IS NOT NULL AND description IS NOT NULL"
+
+STAMP_LOAD_TIME_SQL = f"SELECT * REPLACE ({LOAD_TS} AS load_timestamp) FROM (SELECT {STAGING_COLS} FROM staged_articles)"
+
+TAG_TOPIC_SQL = f"SELECT * REPLACE ('open data' AS topic) FROM (SELECT {STAGING_COLS} FROM staged_articles)"
+
+SCAN_TABLE_SQL = f"SELECT {STAGING_COLS} FROM staged_articles"
+
+ASSIGN_RECORD_IDS_SQL = f"""SELECT row_number() OVER (ORDER BY publishedat NULLS FIRST, batch_id NULLS FIRST,
+  topic NULLS FIRST, language NULLS FIRST, url NULLS FIRST, title NULLS FIRST, author NULLS FIRST,
+  description NULLS FIRST, content NULLS FIRST, source_name NULLS FIRST, source_id NULLS FIRST,
+  load_timestamp NULLS FIRST) AS idrecord, {STAGING_COLS}
+FROM staged_articles"""

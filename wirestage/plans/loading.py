@@ -15,6 +15,7 @@ from wirestage.operators.contracts import assign_record_ids, check_primary_key,
 from wirestage.operators.articles import flatten_for_direct_load
 from wirestage.operators.gate import release_passing, staged_counts, volume_alerts, volume_gate
 from wirestage.plans import DEFAULT_LOAD_TS
+from wirestage.plans.reference_sql import CLEANED_CTE, PUBLISHED, STAGE_CTES, STAGING_COLS, VERDICT_CTES
 from wirestage.plans.staging import read_staging, run_batches, stage, write_stage
 from wirestage.schemas import (
     LOADED_COLUMNS,
@@ -207,3 +208,45 @@ def append_with_ids(spark: SparkSession, rows: DataFrame, root: str, start: int,
         table = create_empty_table(spark, numbered.schema, table_name("warehouse"))
     append_table(numbered, table)
     return spark.table(table).where(F.col("idrecord") >= F.lit(start)).select("idrecord", *LOADED_COLUMNS)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+# The cleaning job over the whole staging table.
+CLEAN_AND_LOAD_SQL = f"""WITH to_clean AS (SELECT * FROM staged_articles), {CLEANED_CTE}
+SELECT * FROM cleaned"""
+
+# The earlier cleaning job: distinct complete rows, unchanged.
+CLEAN_AND_LOAD_PLAIN_SQL = f"""SELECT DISTINCT {STAGING_COLS} FROM staged_articles
+WHERE author IS NOT NULL AND description IS NOT NULL"""
+
+# The daily run: cleaned staged rows of the requests that pass the gate.
+GATED_LOAD_SQL = f"""WITH {STAGE_CTES}, {VERDICT_CTES},
+to_clean AS (
+  SELECT s.* FROM staged s
+  WHERE EXISTS (SELECT 1 FROM verdicts v WHERE v.passed AND v.batch_id = s.batch_id
+                AND v.topic = s.topic AND v.language = s.language)),
+{CLEANED_CTE}
+SELECT * FROM cleaned"""
+
+# First-generation load: every article of the counted pages, image kept.
+DIRECT_LOAD_SQL = f"""WITH {STAGE_CTES}
+SELECT json_extract_string(a, '$.author') AS author,
+       json_extract_string(a, '$.content') AS content,
+       json_extract_string(a, '$.description') AS description,
+       {PUBLISHED.format(p="json_extract_string(a, '$.publishedAt')")} AS publishedat,
+       json_extract_string(a, '$.title') AS title,
+       json_extract_string(a, '$.url') AS url,
+       json_extract_string(a, '$.urlToImage') AS urltoimage,
+       json_extract_string(a, '$.source.name') AS source_name,
+       json_extract_string(a, '$.source.id') AS source_id
+FROM counted_articles"""
+
+# Cleaned rows numbered after the warehouse's largest id.
+LOAD_WITH_RECORD_IDS_SQL = f"""WITH to_clean AS (SELECT * FROM staged_articles), {CLEANED_CTE}
+SELECT (SELECT coalesce(max(idrecord), 0) FROM article_warehouse)
+       + row_number() OVER (ORDER BY batch_id NULLS FIRST, topic NULLS FIRST, language NULLS FIRST,
+         publishedat NULLS FIRST, url NULLS FIRST, title NULLS FIRST, author NULLS FIRST,
+         description NULLS FIRST, content NULLS FIRST, source_name NULLS FIRST, source_id NULLS FIRST) AS idrecord,
+       *
+FROM cleaned"""

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wirestage.functions.text import lower_text, normalize_topic, tokenize, word_count
 from wirestage.operators.topk import top_k_per_group
+from wirestage.plans.reference_sql import TOPIC, WORDS
+from wirestage.schemas import WAREHOUSE_WIDTHS
 from wirestage.sources.tables import read_table
 
-# Sessions read the warehouse through this helper so every report sees the
-# same table.
+
 def _warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "article_warehouse")
 
@@ -219,3 +220,77 @@ def scan_query_job(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_WARE
     from wirestage.sources.tables import scan_query
 
     return scan_query(spark, sql, {"article_warehouse": _warehouse(spark, tables_dir)})
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+ARTICLES_PER_SOURCE_DAY_SQL = """SELECT source_name, CAST(timezone('UTC', publishedat) AS DATE) AS publish_date,
+       count(*) AS n_rows, count(DISTINCT url) AS n_urls
+FROM article_warehouse GROUP BY ALL"""
+
+ARTICLES_PER_TOPIC_DAY_SQL = f"""SELECT {TOPIC.format(t="topic")} AS topic,
+       CAST(timezone('UTC', publishedat) AS DATE) AS publish_date, count(*) AS n_rows
+FROM article_warehouse WHERE topic IS NOT NULL AND publishedat IS NOT NULL GROUP BY ALL"""
+
+LATEST_ARTICLES_PER_TOPIC_SQL = f"""SELECT topic, rank, idrecord, publishedat, title, url FROM (
+  SELECT {TOPIC.format(t="topic")} AS topic, idrecord, publishedat, title, url,
+         CAST(row_number() OVER (PARTITION BY {TOPIC.format(t="topic")}
+              ORDER BY publishedat DESC, url ASC NULLS LAST, idrecord ASC) AS INTEGER) AS rank
+  FROM article_warehouse WHERE topic IS NOT NULL AND publishedat IS NOT NULL)
+WHERE rank <= 5"""
+
+TOP_SOURCES_PER_TOPIC_SQL = f"""SELECT topic, rank, source_name, n_rows FROM (
+  SELECT topic, source_name, n_rows,
+         CAST(row_number() OVER (PARTITION BY topic ORDER BY n_rows DESC, source_name ASC) AS INTEGER) AS rank
+  FROM (SELECT {TOPIC.format(t="topic")} AS topic, source_name, count(*) AS n_rows
+        FROM article_warehouse WHERE topic IS NOT NULL AND source_name IS NOT NULL GROUP BY ALL))
+WHERE rank <= 3"""
+
+TOP_TERMS_PER_TOPIC_SQL = f"""WITH words AS (
+  SELECT {TOPIC.format(t="topic")} AS topic,
+         unnest(regexp_split_to_array(lower(content), '[ \\t\\n\\x0B\\f\\r]+')) AS term
+  FROM article_warehouse WHERE topic IS NOT NULL AND content IS NOT NULL),
+counts AS (SELECT topic, term, count(*) AS n FROM words WHERE term <> '' GROUP BY ALL)
+SELECT topic, rank, term, n FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY topic ORDER BY n DESC, term ASC) AS INTEGER) AS rank FROM counts)
+WHERE rank <= 10"""
+
+WORD_COUNT_STATS_BY_SOURCE_SQL = f"""SELECT source_name, count(*) AS n_articles,
+       avg({WORDS.format(c="content")}) AS avg_words,
+       CAST(min({WORDS.format(c="content")}) AS INTEGER) AS min_words,
+       CAST(max({WORDS.format(c="content")}) AS INTEGER) AS max_words
+FROM article_warehouse WHERE content IS NOT NULL AND source_name IS NOT NULL GROUP BY source_name"""
+
+SOURCE_DIMENSION_SQL = """SELECT source_name,
+       coalesce(list_sort(list(DISTINCT source_id) FILTER (WHERE source_id IS NOT NULL)), []) AS source_ids,
+       count(*) AS n_articles, min(publishedat) AS first_published, max(publishedat) AS last_published
+FROM article_warehouse WHERE source_name IS NOT NULL GROUP BY source_name"""
+
+CROSS_BATCH_REPEATS_SQL = """SELECT url, count(DISTINCT batch_id) AS n_batches, count(*) AS n_rows,
+       min(load_timestamp) AS first_load, max(load_timestamp) AS last_load
+FROM article_warehouse WHERE url IS NOT NULL GROUP BY url HAVING count(DISTINCT batch_id) >= 2"""
+
+DOUBLE_LOADED_ROWS_SQL = """SELECT min(idrecord) AS first_idrecord, url, count(*) AS n_rows
+FROM article_warehouse
+GROUP BY author, content, description, publishedat, title, url, urltoimage, source_name, source_id,
+         load_timestamp, topic, batch_id, language
+HAVING count(*) >= 2"""
+
+LOWER_TEXT_SQL = "SELECT idrecord, content, lower(content) AS content_lower FROM article_warehouse"
+
+TOKENIZE_SQL = (
+    "SELECT idrecord, regexp_split_to_array(lower(content), '[ \\t\\n\\x0B\\f\\r]+') AS words FROM article_warehouse"
+)
+
+WORD_COUNT_SQL = f"SELECT idrecord, CAST({WORDS.format(c='content')} AS INTEGER) AS n_words FROM article_warehouse"
+
+PREVIEW_SQL = """SELECT idrecord, publishedat, source_name, title FROM article_warehouse
+ORDER BY publishedat DESC NULLS LAST, idrecord ASC LIMIT 20"""
+
+CHECK_WIDTHS_SQL = " UNION ALL ".join(
+    f"SELECT idrecord, '{c}' AS column_name, {w} AS width, CAST(length({c}) AS INTEGER) AS value_length "
+    f"FROM article_warehouse WHERE length({c}) > {w}"
+    for c, w in WAREHOUSE_WIDTHS.items()
+)
+
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (urltoimage) FROM article_warehouse"

@@ -28,6 +28,13 @@ from wirestage.operators.landing import (
     page_counts,
 )
 from wirestage.plans import DEFAULT_LOAD_TS
+from wirestage.plans.reference_sql import (
+    ALL_ARTICLES_CTES,
+    LOAD_TS,
+    PUBLISHED,
+    STAGE_CTES,
+    STAGING_COLS,
+)
 from wirestage.schemas import PAGE_KEY, REQUEST_KEY, STAGING_COLUMNS, STAGING_SCHEMA
 from wirestage.session import workspace
 from wirestage.sinks.tables import create_empty_table, replace_batches, table_name, write_by_batch
@@ -154,3 +161,50 @@ def fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, "news_requests")
     root = workspace(spark, "fetch_pages")
     return scan(spark, requests, table_transport(pages), f"{root}/landing")
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+# Staging rows of the landed pages.
+STAGE_BATCH_SQL = f"WITH {STAGE_CTES} SELECT {STAGING_COLS} FROM staged"
+
+# Every article of every readable landing as a staging row.
+NORMALIZE_ARTICLES_SQL = f"""WITH {ALL_ARTICLES_CTES}
+SELECT batch_id, topic, language,
+       json_extract_string(a, '$.author') AS author,
+       json_extract_string(a, '$.content') AS content,
+       json_extract_string(a, '$.description') AS description,
+       {PUBLISHED.format(p="json_extract_string(a, '$.publishedAt')")} AS publishedat,
+       json_extract_string(a, '$.title') AS title,
+       json_extract_string(a, '$.url') AS url,
+       json_extract_string(a, '$.source.name') AS source_name,
+       json_extract_string(a, '$.source.id') AS source_id,
+       {LOAD_TS} AS load_timestamp
+FROM all_articles"""
+
+# Pages each request fetches.
+PLAN_PAGES_SQL = f"""WITH {STAGE_CTES}
+SELECT batch_id, topic, language, CAST(unnest(range(1, n_pages + 1)) AS INTEGER) AS page,
+       total_results, n_pages
+FROM plan WHERE n_pages > 0"""
+
+# Unreadable latest landings with their reason.
+QUARANTINE_BAD_PAGES_SQL = f"""WITH {STAGE_CTES}
+SELECT batch_id, topic, language, page, fetched_at, status, error,
+       CASE WHEN body IS NULL THEN 'no_body'
+            WHEN NOT coalesce(json_valid(body), false) THEN 'bad_json'
+            WHEN json_type(body) <> 'OBJECT' THEN 'bad_json'
+            ELSE 'no_total' END AS reason
+FROM latest WHERE NOT readable"""
+
+# Pages the paginated scan fetches, answered by the latest landings.
+FETCH_PAGES_SQL = f"""WITH {STAGE_CTES},
+wanted AS (
+  SELECT batch_id, topic, language, 1 AS page FROM settings
+  UNION ALL
+  SELECT batch_id, topic, language, CAST(unnest(range(2, n_pages + 1)) AS INTEGER) AS page
+  FROM plan WHERE n_pages > 1)
+SELECT w.batch_id, w.topic, w.language, CAST(w.page AS INTEGER) AS page, l.status, l.body,
+       CASE WHEN l.page IS NULL THEN 'missing' ELSE l.error END AS error
+FROM wanted w LEFT JOIN latest l
+  ON l.batch_id = w.batch_id AND l.topic = w.topic AND l.language = w.language AND l.page = w.page"""

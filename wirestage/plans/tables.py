@@ -15,7 +15,8 @@ from wirestage.operators.cleaning import union_pages as union_by_name
 from wirestage.operators.contracts import fits_widths
 from wirestage.plans import DEFAULT_LOAD_TS
 from wirestage.plans.loading import clean
-from wirestage.plans.staging import stage_batch_rows
+from wirestage.plans.reference_sql import CLEANED_CTE, STAGING_COLS, WORDS
+from wirestage.plans.staging import STAGE_BATCH_SQL, stage_batch_rows
 from wirestage.schemas import STAGING_COLUMNS, TYPED_TARGET_WIDTHS, WAREHOUSE_COLUMNS
 from wirestage.session import workspace
 from wirestage.sinks import tables as sinks
@@ -110,3 +111,28 @@ def backfill_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rewritten = wh.withColumn("n_words", word_count("content"))
     name = sinks.create_table(rewritten, sinks.table_name("warehouse"))
     return spark.table(name)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+# Earlier staging rows plus the new extract.
+APPEND_TABLE_SQL = f"SELECT {STAGING_COLS} FROM staged_articles UNION ALL ({STAGE_BATCH_SQL})"
+
+UNION_PAGES_SQL = APPEND_TABLE_SQL
+
+# Only the new extract remains.
+OVERWRITE_TABLE_SQL = STAGE_BATCH_SQL
+
+REFRESH_STAGING_SQL = STAGE_BATCH_SQL
+
+# The cleared table keeps its columns and holds no rows.
+CLEAR_TABLE_SQL = f"SELECT {STAGING_COLS} FROM staged_articles WHERE false"
+
+# Cleaned rows whose bounded text values fit their widths (in characters).
+CREATE_TYPED_TABLE_SQL = f"""WITH to_clean AS (SELECT * FROM staged_articles), {CLEANED_CTE}
+SELECT * FROM cleaned
+WHERE {" AND ".join(f"coalesce(length({c}) <= {w}, true)" for c, w in TYPED_TARGET_WIDTHS.items())}"""
+
+BACKFILL_WORD_COUNTS_SQL = f"SELECT *, CAST({WORDS.format(c='content')} AS INTEGER) AS n_words FROM article_warehouse"
+
+WRITE_CLUSTERED_SQL = "SELECT * FROM article_warehouse"

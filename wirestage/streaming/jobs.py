@@ -228,3 +228,18 @@ __all__ = [
     "stream_page_status_windows",
     "stream_staging",
 ]
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+# Hourly landed-page counts by response class over all landings.
+PAGE_STATUS_WINDOWS_SQL = """SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, fetched_at) + INTERVAL 1 HOUR AS window_end,
+       CASE WHEN NOT (CASE WHEN json_valid(body) THEN (CASE WHEN json_type(body) = 'OBJECT'
+              THEN coalesce(json_type(body, '$.totalResults') IN ('UBIGINT', 'BIGINT'), false) ELSE false END)
+              ELSE false END) THEN 'error'
+            WHEN CAST(json_extract(body, '$.totalResults') AS BIGINT) = 0 THEN 'empty'
+            WHEN CAST(json_extract(body, '$.totalResults') AS BIGINT) <= 100 THEN 'single_page'
+            ELSE 'multi_page' END AS response_class,
+       count(*) AS n_pages
+FROM response_pages GROUP BY ALL"""
