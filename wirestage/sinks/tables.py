@@ -85,12 +85,11 @@ def clear_partitions(spark: SparkSession, table: str, column: str, values) -> No
     files itself.  Used when a rerun of a batch leaves it with no rows, which
     a dynamic overwrite cannot express.
     """
-    others = [f.name for f in spark.table(table).schema.fields if f.name != column]
-    select_list = ", ".join(f"`{c}`" for c in others)
+    others = [f for f in spark.table(table).schema.fields if f.name != column]
+    select_list = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in others)
     for value in values:
         spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = :value) "
-            f"SELECT {select_list} FROM {table} WHERE false",
+            f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = :value) SELECT {select_list} WHERE false",
             args={"value": value},
         )
 
@@ -98,16 +97,22 @@ def clear_partitions(spark: SparkSession, table: str, column: str, values) -> No
 def replace_batches(rows: DataFrame, table: str, batches: DataFrame, column: str = "batch_id") -> None:
     """Make the rows of every batch in ``batches`` exactly ``rows``' rows.
 
-    Batches with rows are swapped by a dynamic partition overwrite; batches
-    left with no rows are emptied by ``clear_partitions``.  The emptied list
-    is collected to the driver; it holds at most one value per batch of the
-    run, never rows.
+    Batches with rows are swapped by a dynamic partition overwrite.  Batches
+    that already had rows in the table but have none now (every request of a
+    rerun failed) are emptied by ``clear_partitions``.  The batch ids written
+    are observed during the write itself; only batch ids (at most one per
+    batch of the run), never rows, reach the driver.
     """
     spark = rows.sparkSession
-    replace_partitions(rows, table)
-    present = spark.table(table).select(column).distinct()
-    emptied = [r[column] for r in batches.select(column).distinct().join(present, column, "left_anti").collect()]
-    stale = [b for b in emptied if b is not None]
+    run_batches = batches.select(column).distinct()
+    existing = [
+        r[column]
+        for r in spark.table(table).select(column).distinct().join(run_batches, column, "left_semi").collect()
+    ]
+    seen = Observation("batches")
+    replace_partitions(rows.observe(seen, F.collect_set(column).alias("written")), table)
+    written = set(seen.get["written"] or [])
+    stale = [b for b in existing if b is not None and b not in written]
     if stale:
         clear_partitions(spark, table, column, stale)
 
