@@ -8,6 +8,7 @@ are always matched by name.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
@@ -52,6 +53,25 @@ def create_empty_table(spark: SparkSession, schema: T.StructType, name: str, pat
     return create_table(spark.createDataFrame([], schema), name, path, partition_by)
 
 
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Run writes with ``spark.sql.sources.partitionOverwriteMode`` set.
+
+    ``insertInto`` takes the mode from the session, not from writer options,
+    so the setting is scoped around the write and restored afterwards.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _aligned(df: DataFrame, table: str) -> DataFrame:
     """``df`` with the target's columns, by name, in the target's order and
     types (``insertInto`` itself matches by position)."""
@@ -70,12 +90,14 @@ def overwrite_table(df: DataFrame, table: str) -> None:
     The table's files are truncated and rewritten in place (``INSERT
     OVERWRITE``); the table is never dropped and recreated.
     """
-    _aligned(df, table).write.option("partitionOverwriteMode", "static").insertInto(table, overwrite=True)
+    with overwrite_mode(df.sparkSession, "static"):
+        _aligned(df, table).write.insertInto(table, overwrite=True)
 
 
 def replace_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions that ``df`` has rows for (dynamic overwrite)."""
-    _aligned(df, table).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    with overwrite_mode(df.sparkSession, "dynamic"):
+        _aligned(df, table).write.insertInto(table, overwrite=True)
 
 
 def clear_partitions(spark: SparkSession, table: str, column: str, values) -> None:
@@ -88,10 +110,11 @@ def clear_partitions(spark: SparkSession, table: str, column: str, values) -> No
     others = [f for f in spark.table(table).schema.fields if f.name != column]
     select_list = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in others)
     for value in values:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = :value) SELECT {select_list} WHERE false",
-            args={"value": value},
-        )
+        with overwrite_mode(spark, "static"):
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = :value) SELECT {select_list} WHERE false",
+                args={"value": value},
+            )
 
 
 def replace_batches(rows: DataFrame, table: str, batches: DataFrame, column: str = "batch_id") -> None:
@@ -120,12 +143,8 @@ def replace_batches(rows: DataFrame, table: str, batches: DataFrame, column: str
 def write_by_batch(df: DataFrame, path: str, column: str = "batch_id") -> None:
     """Write a report table partitioned by ``column``, replacing only the
     partitions present in ``df`` (dynamic overwrite of a path table)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    with overwrite_mode(df.sparkSession, "dynamic"):
+        df.write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def clear_table(spark: SparkSession, table: str) -> None:
