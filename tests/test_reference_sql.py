@@ -59,6 +59,7 @@ CASES = {
     "preview": (reports.preview_job, reports.PREVIEW_SQL),
     "check_widths": (reports.check_widths_job, reports.CHECK_WIDTHS_SQL),
     "drop_columns": (reports.drop_columns_job, reports.DROP_COLUMNS_SQL),
+    "warehouse_growth_by_run": (reports.warehouse_growth_by_run, reports.WAREHOUSE_GROWTH_BY_RUN_SQL),
     "append_table": (tables.append_table, tables.APPEND_TABLE_SQL),
     "union_pages": (tables.union_pages, tables.UNION_PAGES_SQL),
     "overwrite_table": (tables.overwrite_table, tables.OVERWRITE_TABLE_SQL),

@@ -294,3 +294,24 @@ CHECK_WIDTHS_SQL = " UNION ALL ".join(
 )
 
 DROP_COLUMNS_SQL = "SELECT * EXCLUDE (urltoimage) FROM article_warehouse"
+
+
+def warehouse_growth_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct URLs each run loaded into the warehouse, with its
+    load time and publish range; runs loaded twice show two load times."""
+    wh = _warehouse(spark, tables_dir).where(F.col("batch_id").isNotNull())
+    return wh.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("url").alias("n_urls"),
+        F.countDistinct("load_timestamp").alias("n_loads"),
+        F.min("load_timestamp").alias("first_load"),
+        F.max("load_timestamp").alias("last_load"),
+        F.min("publishedat").alias("first_published"),
+        F.max("publishedat").alias("last_published"),
+    )
+
+
+WAREHOUSE_GROWTH_BY_RUN_SQL = """SELECT batch_id, count(*) AS n_rows, count(DISTINCT url) AS n_urls,
+       count(DISTINCT load_timestamp) AS n_loads, min(load_timestamp) AS first_load, max(load_timestamp) AS last_load,
+       min(publishedat) AS first_published, max(publishedat) AS last_published
+FROM article_warehouse WHERE batch_id IS NOT NULL GROUP BY batch_id"""
