@@ -42,3 +42,15 @@ def test_api_key_is_redacted():
     text = "GET https://api.example/v2/everything?q=x&apiKey=SECRET123&page=2 failed: SECRET123"
     out = _redact(text, "SECRET123")
     assert "SECRET123" not in out and "apiKey=***" in out
+
+
+def test_http_transport_turns_failures_into_rows(spark):
+    # No server listens on this made-up local address, so every call fails
+    # fast; the failure must become a row, with the key kept out of it.
+    from wirestage.sources.rest import http_transport
+
+    wanted = spark.createDataFrame([("b1", "t", "en", 1), ("b1", "t", "en", 2)], "batch_id string, topic string, language string, page int")
+    rows = http_transport("http://127.0.0.1:9/v2/everything", "SECRETKEY", timeout=2.0, tasks=2)(wanted).collect()
+    assert len(rows) == 2
+    assert all(r["status"] is None and r["body"] is None and r["error"] for r in rows)
+    assert all("SECRETKEY" not in r["error"] for r in rows)

@@ -73,9 +73,14 @@ def stage(pages: DataFrame, requests: DataFrame, load_ts=DEFAULT_LOAD_TS) -> Sta
     counts = page_counts(latest, settings)
     counted = counted_landings(latest, counts)
     rows = normalize_articles(counted, load_ts)
-    first_pages = latest.where(F.col("page") == 1).join(settings.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
-    depended_on = counted.unionByName(first_pages.select(*counted.columns)).distinct()
-    return Stage(settings, latest, counts, counted, rows, quarantine(depended_on))
+    # Unreadable landings are filtered before anything wide happens; only
+    # those the run depends on (page 1 of a known request, or a planned
+    # page) are kept, by a join with the one-row-per-request plan.
+    bad = quarantine(latest).join(counts.select(*REQUEST_KEY, "n_pages"), REQUEST_KEY, "inner")
+    depended_on = bad.where(
+        (F.col("page") == 1) | ((F.col("page") >= 1) & (F.col("page") <= F.col("n_pages")))
+    ).drop("n_pages")
+    return Stage(settings, latest, counts, counted, rows, depended_on)
 
 
 def stage_batch_rows(pages: DataFrame, requests: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:

@@ -52,12 +52,16 @@ def _redact(text: str, secret: str | None) -> str:
     return re.sub(r"(apiKey=)[^&\s]+", r"\1***", text)
 
 
-def http_transport(base_url: str, api_key: str | None, timeout: float = 30.0, concurrency: int = 4) -> Transport:
+def http_transport(
+    base_url: str, api_key: str | None, timeout: float = 30.0, concurrency: int = 4, tasks: int | None = None
+) -> Transport:
     """Call the search API for each wanted page from the executors.
 
     Sends ``q``, ``language``, ``apiKey`` and, after page 1, ``page``.  Any
     failure becomes a row with the error text (the key redacted); the key is
-    never written to a row.
+    never written to a row.  The wanted pages (a small table) are spread
+    over ``tasks`` tasks (default: the cluster's parallelism), each keeping
+    at most ``concurrency`` calls in flight.
     """
 
     def fetch_partition(batches):
@@ -94,7 +98,9 @@ def http_transport(base_url: str, api_key: str | None, timeout: float = 30.0, co
             yield out
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        return wanted.select(*PAGE_KEY).mapInPandas(fetch_partition, FETCHED_SCHEMA)
+        n = tasks or wanted.sparkSession.sparkContext.defaultParallelism
+        spread = wanted.select(*PAGE_KEY).repartition(n, *PAGE_KEY)
+        return spread.mapInPandas(fetch_partition, FETCHED_SCHEMA)
 
     return fetch
 
