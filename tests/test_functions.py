@@ -120,3 +120,15 @@ def test_response_decoding(spark, body, readable, cls, reason):
         unreadable_reason(F.col("body"), F.col("p")).alias("why"),
     ).first()
     assert (row["r"], row["c"], row["why"]) == (readable, cls, reason)
+
+
+def test_utc_date_ignores_session_zone(spark):
+    from wirestage.functions.time import utc_date
+
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        df = spark.createDataFrame([(dt.datetime(2024, 1, 5, 23, 30, tzinfo=UTC),), (dt.datetime(1969, 12, 31, 23, 0, tzinfo=UTC),)], "ts timestamp")
+        got = [str(r["d"]) for r in df.select(utc_date("ts").alias("d")).collect()]
+        assert got == ["2024-01-05", "1969-12-31"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

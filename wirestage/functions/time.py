@@ -41,3 +41,14 @@ def as_timestamp(value) -> Column:
     if not (text.endswith("Z") or text[-6:-5] in ("+", "-")):
         text += "Z"
     return F.lit(text).cast("timestamp")
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(c) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session zone is."""
+    ts = F.col(c) if isinstance(c, str) else c
+    micros = F.unix_micros(ts)
+    days = ((micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)

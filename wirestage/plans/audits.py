@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wirestage.functions.responses import parse_body, response_class
+from wirestage.functions.time import utc_date
 from wirestage.functions.text import is_blank, normalize_topic
 from wirestage.operators.gate import staged_counts, volume_alerts, volume_gate
 from wirestage.operators.landing import latest_landings, latest_settings, page_counts
@@ -254,7 +255,7 @@ def fetch_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed pages per UTC fetch date and response class."""
     pages = _pages(spark, tables_dir)
     classified = pages.select(
-        F.to_date("fetched_at").alias("fetch_date"), response_class(parse_body("body")).alias("response_class")
+        utc_date("fetched_at").alias("fetch_date"), response_class(parse_body("body")).alias("response_class")
     )
     return classified.groupBy("fetch_date", "response_class").agg(F.count(F.lit(1)).alias("n_pages"))
 

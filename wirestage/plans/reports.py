@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wirestage.functions.time import utc_date
 from wirestage.functions.text import lower_text, normalize_topic, tokenize, word_count
 from wirestage.operators.topk import top_k_per_group
 from wirestage.plans.reference_sql import TOPIC, WORDS
@@ -23,7 +24,7 @@ def _warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def articles_per_source_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct URLs per source and UTC publish date (NULLs are groups)."""
     wh = _warehouse(spark, tables_dir)
-    return wh.groupBy("source_name", F.to_date("publishedat").alias("publish_date")).agg(
+    return wh.groupBy("source_name", utc_date("publishedat").alias("publish_date")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("url").alias("n_urls"),
     )
@@ -33,7 +34,7 @@ def articles_per_topic_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per normalized topic and UTC publish date."""
     wh = _warehouse(spark, tables_dir).where(F.col("topic").isNotNull() & F.col("publishedat").isNotNull())
     return wh.groupBy(
-        normalize_topic("topic").alias("topic"), F.to_date("publishedat").alias("publish_date")
+        normalize_topic("topic").alias("topic"), utc_date("publishedat").alias("publish_date")
     ).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
