@@ -19,25 +19,32 @@ def _order(c) -> Column:
 def assign_record_ids(df: DataFrame, order_by, start=1, id_col: str = "idrecord") -> DataFrame:
     """Gap-free surrogate ids ``start, start+1, ...`` in a fixed total order.
 
-    The rows are range-partitioned and sorted (no single-partition window).
-    A hidden tiebreak column lets the range partitioner split runs of equal
-    rows, so a heavily repeated row does not land in one task; equal rows are
-    interchangeable.  After the sort each row's partition index and position
-    are fixed by a reliable checkpoint in the shared folder (so a lost
-    executor cannot reshuffle them), per-partition counts are summed into
-    offsets (one row per partition: a bounded broadcast) and each id is
-    ``start + offset + position``.
-
-    ``start`` may be an int or a one-row expression such as ``max + 1``.
+    Equal rows are interchangeable, so they are first counted (a partial
+    aggregate, skew-safe) and expanded again with a copy index.  Sorting on
+    ``order_by``, then every other column, then the copy index is a total
+    order with no ties: the result does not depend on task order, so a
+    recomputed task (a lost executor) reproduces it exactly, and the range
+    partitioner can split a heavily repeated row across tasks by its copy
+    index.  After the global range sort each row's partition index and
+    position are fixed by a reliable checkpoint in the shared folder;
+    per-partition counts are summed into offsets (one row per partition: a
+    bounded broadcast) and each id is ``start + offset + position``.  No
+    single-partition window is used.
+
+    ``start`` may be an int or a Column expression.
     """
     spark = df.sparkSession
     shared_root(spark)
     cols = list(df.columns)
-    keys = [_order(c) for c in order_by]
-    tiebreak = F.monotonically_increasing_id()
+    named = [c for c in order_by if isinstance(c, str)]
+    keys = [_order(c) for c in order_by] + [F.col(c).asc_nulls_first() for c in cols if c not in named]
+    copies = (
+        df.groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+    )
     ordered = (
-        df.withColumn("_tiebreak", tiebreak)
-        .orderBy(*keys, F.col("_tiebreak").asc())
+        copies.orderBy(*keys, F.col("_copy").asc())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
