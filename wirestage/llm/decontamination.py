@@ -26,6 +26,7 @@ from wirestage.llm.words import pieces, split_words
 WORD_BYTES = np.array([chr(b).isalnum() or b > 127 for b in range(128)] + [True] * 128)
 # Free positions between two documents, so that no passage spans them.
 GAP = 64
+SEGMENT_BYTES = 4 << 20
 
 SEGMENT = "segment long, doc_ids array<long>, text_hashes array<long>, firsts array<int>, terms array<binary>, bounds array<int>, positions array<int>"
 HIT = "segment long, row int, doc_id long, text_hash long, n_words int, spans array<struct<start:int,end:int>>, items array<long>, near_items array<long>"
@@ -41,7 +42,7 @@ def index_documents(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 32
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", SEGMENT_BYTES):
             words = split_words(piece.column("text"), WORD_BYTES)
             terms = words.values.dictionary_encode()
             ids = terms.indices.to_numpy(zero_copy_only=False)

@@ -41,7 +41,7 @@ def measure(texts: pa.Array) -> np.ndarray:
     words = split_words(texts, NOT_SPACE)
     count = np.diff(words.firsts)
     some = np.maximum(count, 1)
-    before = lambda flags: np.append(0, np.cumsum(flags, dtype=np.int64))
+    before = lambda flags: np.append(np.int32(0), np.cumsum(flags, dtype=np.int32))
     columns = [np.log1p(count), np.diff(before(NOT_SPACE[data])[bounds]) / some]
     for members in CLASSES.values():
         member = np.zeros(256, bool)

@@ -39,14 +39,15 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     begins[1:] &= ~inside[:-1]
     edges = bounds[:-1]
     begins[edges] = inside[edges]
+    stops = inside[:-1] & (begins[1:] | ~inside[1:])
     starts = np.flatnonzero(begins)
-    offsets = np.append(np.cumsum(inside[:-1], dtype=np.int64)[starts] - 1, inside.sum())
+    offsets = np.append(0, np.cumsum(np.flatnonzero(stops) + 1 - starts))
     packed = LOWER[data[inside[:-1]]]
     values = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
     return Words(values, np.searchsorted(starts, bounds))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``most_bytes`` of text each, one row at least."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
