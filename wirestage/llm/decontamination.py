@@ -159,6 +159,7 @@ def search_index(index: DataFrame, passages: Passages, slack: int = 3) -> DataFr
                     ],
                     ["segment", "row", "doc_id", "text_hash", "n_words", "spans", "items", "near_items"],
                 )
+        pa.default_memory_pool().release_unused()
 
     return index.mapInArrow(run, HIT)
 

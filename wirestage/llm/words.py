@@ -48,7 +48,11 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``most_bytes`` of text each, one row at least."""
+    """Cut batches into runs of rows with about ``most_bytes`` of text each, one row at least.
+
+    After the last one, Arrow gives its free memory back: Python workers live
+    on, idle, beside tasks that run no Python.
+    """
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
         start = 0
@@ -56,3 +60,4 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 <
             end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most_bytes, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()
