@@ -11,10 +11,16 @@ def parse_body(body="body") -> Column:
     """The body decoded with the declared response schema.
 
     Raw UTF-8 and ASCII-escaped (``\\u00e9``) bodies decode alike.  A
-    ``totalResults`` that is not a JSON integer decodes to NULL.
+    ``totalResults`` that is not a JSON integer decodes to NULL, and so does
+    a body with text after its object, which the JSON reader would accept.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, RESPONSE_TYPE)
+    return F.from_json(F.when(ends_with_object(b), b), RESPONSE_TYPE)
+
+
+def ends_with_object(body: Column) -> Column:
+    """True if nothing but white space follows the last closing brace."""
+    return F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
 
 
 def is_readable(parsed: Column) -> Column:
@@ -42,6 +48,6 @@ def unreadable_reason(body: Column, parsed: Column) -> Column:
     """
     return (
         F.when(body.isNull(), F.lit("no_body"))
-        .when(F.json_object_keys(body).isNull(), F.lit("bad_json"))
+        .when(F.json_object_keys(body).isNull() | ~ends_with_object(body), F.lit("bad_json"))
         .when(~is_readable(parsed), F.lit("no_total"))
     )

@@ -12,8 +12,8 @@ from pyspark.sql import Column, functions as F
 # other Unicode spaces are not in it.
 ASCII_WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 
-_EDGE_WHITESPACE = "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$"
-_ONLY_WHITESPACE = "^[ \\t\\n\\x0B\\f\\r]*$"
+_EDGE_WHITESPACE = "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+\\z"
+_ONLY_WHITESPACE = "^[ \\t\\n\\x0B\\f\\r]*\\z"
 
 
 def _col(c) -> Column:

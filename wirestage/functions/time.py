@@ -6,8 +6,8 @@ from pyspark.sql import Column, functions as F
 
 # ISO 8601 date and time with an optional fraction of up to six digits and an
 # optional zone (Z or +HH:MM / -HH:MM).  Anything else is unreadable.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_published(c) -> Column:

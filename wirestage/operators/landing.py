@@ -64,7 +64,9 @@ def page_counts(latest: DataFrame, settings: DataFrame) -> DataFrame:
     )
     # least/greatest skip NULLs, so the unknown total is handled first: a
     # missing or unreadable page 1 leaves the count NULL, never the cap.
-    n = F.ceil(F.col("total_results") / F.lit(PAGE_SIZE)).cast("int")
+    # The cap applies before the count is narrowed, so an absurd total of a
+    # capped request is harmless; without a cap it leaves the count NULL.
+    n = F.ceil(F.col("total_results") / F.lit(PAGE_SIZE)).cast("long")
     capped = F.when(F.col("max_pages").isNull(), n).otherwise(F.least(n, F.col("max_pages")))
     n_pages = F.when(F.col("total_results").isNotNull(), F.greatest(capped, F.lit(0)))
     return settings.join(first, REQUEST_KEY, "left").select(
@@ -72,7 +74,7 @@ def page_counts(latest: DataFrame, settings: DataFrame) -> DataFrame:
         "max_pages",
         "min_rows",
         "total_results",
-        n_pages.cast("int").alias("n_pages"),
+        n_pages.try_cast("int").alias("n_pages"),
     )
 
 

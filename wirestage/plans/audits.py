@@ -22,7 +22,7 @@ from wirestage.plans.reference_sql import (
 )
 from wirestage.schemas import PAGE_KEY, REQUEST_KEY, STAGING_COLUMNS
 from wirestage.session import workspace
-from wirestage.sinks.tables import write_by_batch
+from wirestage.sinks.tables import read_by_batch, write_by_batch
 from wirestage.sources import responses
 from wirestage.sources.tables import read_table
 
@@ -123,8 +123,8 @@ def volume_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = _staged(spark, tables_dir)
     verdicts = volume_gate(staged_counts(staged), latest_settings(_requests(spark, tables_dir)))
     root = workspace(spark, "volume_gate")
-    write_by_batch(verdicts, f"{root}/verdicts")
-    written = spark.read.parquet(f"{root}/verdicts")
+    write_by_batch(verdicts, f"{root}/verdicts", verdicts)
+    written = read_by_batch(spark, f"{root}/verdicts", verdicts.schema)
     release_passing(staged, written).write.mode("overwrite").parquet(f"{root}/released")
     return written.select(*REQUEST_KEY, "n_rows", "min_rows", "passed")
 
@@ -188,8 +188,8 @@ def run_verdicts(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS)
     st = stage(_pages(spark, tables_dir), _requests(spark, tables_dir), load_ts)
     verdicts = volume_gate(staged_counts(st.rows), st.settings)
     root = workspace(spark, "run_verdicts")
-    write_by_batch(verdicts, f"{root}/verdicts")
-    return spark.read.parquet(f"{root}/verdicts").select(*REQUEST_KEY, "n_rows", "min_rows", "passed")
+    write_by_batch(verdicts, f"{root}/verdicts", st.settings)
+    return read_by_batch(spark, f"{root}/verdicts", verdicts.schema).select(*REQUEST_KEY, "n_rows", "min_rows", "passed")
 
 
 # --- landed pages -----------------------------------------------------------

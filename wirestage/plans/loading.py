@@ -8,7 +8,7 @@ of the load carries only complete rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from wirestage.operators.cleaning import add_word_count, dedup_rows, drop_incomplete, stamp_load_time
 from wirestage.operators.contracts import assign_record_ids, check_primary_key, check_widths
@@ -29,6 +29,8 @@ from wirestage.session import workspace
 from wirestage.sinks.tables import (
     append_table,
     create_empty_table,
+    lasting_table,
+    read_by_batch,
     create_table,
     replace_batches,
     table_name,
@@ -51,26 +53,24 @@ def clean(staged: DataFrame, load_ts=DEFAULT_LOAD_TS, enrich: bool = True) -> Da
 
 
 def new_warehouse_table(spark: SparkSession, root: str, partition_by=("batch_id",)) -> str:
-    """An empty final-generation warehouse table (staging columns plus
-    ``n_words``), partitioned by ``batch_id`` so a batch can be replaced."""
-    return create_empty_table(
-        spark, LOADED_SCHEMA, table_name("warehouse"), partition_by=list(partition_by)
-    )
+    """The final-generation warehouse table under ``root`` (staging columns
+    plus ``n_words``), partitioned by ``batch_id`` so a batch can be replaced."""
+    return lasting_table(spark, "warehouse", root, LOADED_SCHEMA, partition_by)
 
 
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*LOADED_COLUMNS)
 
 
-def clean_and_load(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+def clean_and_load(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS, root: str | None = None) -> DataFrame:
     """Clean the whole staging table and append it to the warehouse.
 
     Reads the staging table in parallel, counts the rows left after dedup
     (observed during the write, not by a second pass), appends and returns
-    the appended rows.
+    the warehouse.  Loads with the same ``root`` share one warehouse.
     """
     staged = scan_table(spark, f"{tables_dir.rstrip('/')}/staged_articles.parquet")
-    root = workspace(spark, "clean_and_load")
+    root = root or workspace(spark, "clean_and_load")
     warehouse = new_warehouse_table(spark, root, partition_by=())
     seen = Observation("dedup")
     distinct = dedup_rows(staged.select(*STAGING_COLUMNS)).observe(seen, F.count(F.lit(1)).alias("n_distinct"))
@@ -131,22 +131,23 @@ def run_gated_load(
     batches = run_batches(st)
     staged = read_staging(spark, written["staging"]).join(batches, "batch_id", "left_semi")
     verdicts = volume_gate(staged_counts(staged), st.settings)
-    write_by_batch(verdicts, f"{root}/verdicts")
-    verdicts = spark.read.parquet(f"{root}/verdicts").join(batches, "batch_id", "left_semi")
-    volume_alerts(verdicts, load_ts).write.mode("append").parquet(f"{root}/alerts")
+    write_by_batch(verdicts, f"{root}/verdicts", batches)
+    verdicts = read_by_batch(spark, f"{root}/verdicts", verdicts.schema).join(batches, "batch_id", "left_semi")
+    write_by_batch(volume_alerts(verdicts, load_ts), f"{root}/alerts", batches)
     loaded = clean(release_passing(staged, verdicts), load_ts)
     warehouse_table = warehouse_table or new_warehouse_table(spark, root)
     replace_batches(loaded, warehouse_table, batches)
     return read_loaded(spark, warehouse_table).join(batches, "batch_id", "left_semi").select(*LOADED_COLUMNS)
 
 
-def direct_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def direct_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """First-generation load: flatten the counted pages and append every
-    article with no cleaning, image link kept, no key, time or word count."""
+    article with no cleaning, image link kept, no key, time or word count.
+    Loads with the same ``root`` share one warehouse, which is returned."""
     pages = read_table(spark, tables_dir, "response_pages")
     requests = read_table(spark, tables_dir, "news_requests")
     rows = flatten_for_direct_load(stage(pages, requests).counted)
-    warehouse = create_empty_table(spark, rows.schema, table_name("warehouse"))
+    warehouse = lasting_table(spark, "warehouse", root or workspace(spark, "direct_load"), rows.schema)
     append_table(rows, warehouse)
     return spark.table(warehouse)
 
@@ -182,18 +183,20 @@ RECORD_ID_ORDER = [
 ]
 
 
-def load_with_record_ids(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+def load_with_record_ids(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS, root: str | None = None) -> DataFrame:
     """Load cleaned staged rows with gap-free ids continuing after the
-    warehouse's largest id.
+    warehouse's largest id, and after those of earlier loads to ``root``.
 
     Before appending, value widths are checked (violations are written to a
     report table) and the new ids are checked to be unique and not NULL.
     """
     staged = read_table(spark, tables_dir, "staged_articles")
     warehouse_ids = read_table(spark, tables_dir, "article_warehouse").select("idrecord")
-    root = workspace(spark, "load_with_record_ids")
-    start = warehouse_ids.agg(F.coalesce(F.max("idrecord"), F.lit(0)) + 1).first()[0]
-    return append_with_ids(spark, clean(staged, load_ts), root, start)
+    root = root or workspace(spark, "load_with_record_ids")
+    schema = T.StructType([T.StructField("idrecord", T.LongType()), *LOADED_SCHEMA.fields])
+    table = lasting_table(spark, "numbered", root, schema)
+    start = warehouse_ids.union(spark.table(table).select("idrecord")).agg(F.coalesce(F.max("idrecord"), F.lit(0)) + 1).first()[0]
+    return append_with_ids(spark, clean(staged, load_ts), root, start, table)
 
 
 def append_with_ids(spark: SparkSession, rows: DataFrame, root: str, start: int, table: str | None = None) -> DataFrame:

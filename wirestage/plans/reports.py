@@ -299,9 +299,11 @@ DROP_COLUMNS_SQL = "SELECT * EXCLUDE (urltoimage) FROM article_warehouse"
 
 def warehouse_growth_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct URLs each run loaded into the warehouse, with its
-    load time and publish range; runs loaded twice show two load times."""
+    load time and publish range; runs loaded twice show two load times, and
+    requested runs that loaded nothing show 0 rows."""
     wh = _warehouse(spark, tables_dir).where(F.col("batch_id").isNotNull())
-    return wh.groupBy("batch_id").agg(
+    runs = read_table(spark, tables_dir, "news_requests").select("batch_id").union(wh.select("batch_id")).distinct()
+    loaded = wh.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("url").alias("n_urls"),
         F.countDistinct("load_timestamp").alias("n_loads"),
@@ -310,9 +312,11 @@ def warehouse_growth_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("publishedat").alias("first_published"),
         F.max("publishedat").alias("last_published"),
     )
+    return runs.join(loaded, "batch_id", "left").fillna(0, ["n_rows", "n_urls", "n_loads"])
 
 
-WAREHOUSE_GROWTH_BY_RUN_SQL = """SELECT batch_id, count(*) AS n_rows, count(DISTINCT url) AS n_urls,
+WAREHOUSE_GROWTH_BY_RUN_SQL = """SELECT batch_id, count(w.idrecord) AS n_rows, count(DISTINCT url) AS n_urls,
        count(DISTINCT load_timestamp) AS n_loads, min(load_timestamp) AS first_load, max(load_timestamp) AS last_load,
        min(publishedat) AS first_published, max(publishedat) AS last_published
-FROM article_warehouse WHERE batch_id IS NOT NULL GROUP BY batch_id"""
+FROM (SELECT batch_id FROM news_requests UNION SELECT batch_id FROM article_warehouse WHERE batch_id IS NOT NULL) r
+LEFT JOIN article_warehouse w USING (batch_id) GROUP BY batch_id"""

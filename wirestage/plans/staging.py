@@ -37,7 +37,7 @@ from wirestage.plans.reference_sql import (
 )
 from wirestage.schemas import PAGE_KEY, REQUEST_KEY, STAGING_COLUMNS, STAGING_SCHEMA
 from wirestage.session import workspace
-from wirestage.sinks.tables import create_empty_table, replace_batches, table_name, write_by_batch
+from wirestage.sinks.tables import lasting_table, replace_batches, write_by_batch
 from wirestage.sources.tables import read_table
 
 
@@ -94,9 +94,8 @@ def read_staging(spark: SparkSession, table: str) -> DataFrame:
 
 
 def new_staging_table(spark: SparkSession, root: str) -> str:
-    """An empty staging table partitioned by ``batch_id``."""
-    name = table_name("staging")
-    return create_empty_table(spark, STAGING_SCHEMA, name, partition_by=["batch_id"])
+    """The staging table under ``root``, partitioned by ``batch_id``."""
+    return lasting_table(spark, "staging", root, STAGING_SCHEMA, ["batch_id"])
 
 
 def run_batches(st: Stage) -> DataFrame:
@@ -111,10 +110,10 @@ def write_stage(spark: SparkSession, st: Stage, root: str, staging_table: str |
     staging_table = staging_table or new_staging_table(spark, root)
     replace_batches(st.rows, staging_table, run_batches(st))
     quarantine_path = f"{root}/quarantine"
-    write_by_batch(st.quarantine, quarantine_path)
+    write_by_batch(st.quarantine, quarantine_path, run_batches(st))
     counts_path = f"{root}/staged_counts"
     staged = read_staging(spark, staging_table).join(run_batches(st), "batch_id", "left_semi")
-    write_by_batch(staged_counts(staged), counts_path)
+    write_by_batch(staged_counts(staged), counts_path, run_batches(st))
     return {"staging": staging_table, "quarantine": quarantine_path, "counts": counts_path}
 
 

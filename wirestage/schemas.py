@@ -123,6 +123,17 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+VERDICT_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("language", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("min_rows", T.LongType()),
+        T.StructField("passed", T.BooleanType()),
+    ]
+)
+
 LANDED_PAGE_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType()),

@@ -7,6 +7,7 @@ are always matched by name.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from contextlib import contextmanager
 
@@ -53,6 +54,25 @@ def create_empty_table(spark: SparkSession, schema: T.StructType, name: str, pat
     return create_table(spark.createDataFrame([], schema), name, path, partition_by)
 
 
+def lasting_table(spark: SparkSession, purpose: str, root: str, schema: T.StructType, partition_by=()) -> str:
+    """The table of this purpose under ``root``: the same for every call.
+
+    A later run, also in a new session whose catalog doesn't know the table
+    yet, finds the rows that earlier runs wrote there.
+    """
+    ensure_database(spark)
+    name = f"{DATABASE}.{purpose}_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+    if not spark.catalog.tableExists(name):
+        # Appending nothing creates the folder and leaves existing files alone.
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(f"{root}/{purpose}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitions} LOCATION '{root}/{purpose}'")
+        if partition_by:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return name
+
+
 @contextmanager
 def overwrite_mode(spark: SparkSession, mode: str):
     """Run writes with ``spark.sql.sources.partitionOverwriteMode`` set.
@@ -140,11 +160,26 @@ def replace_batches(rows: DataFrame, table: str, batches: DataFrame, column: str
         clear_partitions(spark, table, column, stale)
 
 
-def write_by_batch(df: DataFrame, path: str, column: str = "batch_id") -> None:
-    """Write a report table partitioned by ``column``, replacing only the
-    partitions present in ``df`` (dynamic overwrite of a path table)."""
-    with overwrite_mode(df.sparkSession, "dynamic"):
-        df.write.mode("overwrite").partitionBy(column).parquet(path)
+# Marks the row that stands for a covered batch in a report table.
+_COVERED = "_covered"
+
+
+def write_by_batch(df: DataFrame, path: str, batches: DataFrame, column: str = "batch_id") -> None:
+    """Make the report rows of every batch in ``batches`` exactly ``df``'s rows.
+
+    Only the partitions of these batches are overwritten.  Each batch also
+    gets one marker row, so that a batch without rows loses its old ones in
+    the same write.  ``read_by_batch`` leaves the markers out.
+    """
+    markers = batches.select(column).distinct().withColumn(_COVERED, F.lit(True))
+    marked = df.withColumn(_COVERED, F.lit(False)).unionByName(markers, allowMissingColumns=True)
+    marked.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(column).parquet(path)
+
+
+def read_by_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a report table with its declared types: run id ``007`` stays text."""
+    marked = T.StructType([*schema.fields, T.StructField(_COVERED, T.BooleanType())])
+    return spark.read.schema(marked).parquet(path).where(~F.col(_COVERED)).select(*schema.names)
 
 
 def clear_table(spark: SparkSession, table: str) -> None:

@@ -28,7 +28,8 @@ def parse_responses(pages: DataFrame) -> DataFrame:
         "fetched_at",
         readable.alias("readable"),
         F.when(readable, F.col("_parsed.totalResults")).alias("total_results"),
-        F.when(readable, F.coalesce(F.size(F.col("_parsed.articles")).cast("int"), F.lit(0)))
+        F.when(readable & F.col("_parsed.articles").isNull(), 0)
+        .when(readable, F.size(F.col("_parsed.articles")))
         .cast("int")
         .alias("n_articles"),
     )

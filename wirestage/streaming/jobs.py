@@ -7,11 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wirestage.functions.responses import parse_body, response_class
 from wirestage.operators.gate import staged_counts, volume_alerts, volume_gate
+from wirestage.operators.landing import latest_settings
 from wirestage.plans import DEFAULT_LOAD_TS
 from wirestage.plans.loading import new_warehouse_table, run_gated_load
 from wirestage.plans.staging import new_staging_table, read_staging, run_batches, stage, write_stage
-from wirestage.schemas import LANDED_PAGE_SCHEMA, REQUEST_KEY, STAGING_SCHEMA
-from wirestage.sinks.tables import write_by_batch
+from wirestage.schemas import LANDED_PAGE_SCHEMA, STAGING_SCHEMA, VERDICT_SCHEMA
+from wirestage.session import shared_root
+from wirestage.sinks.tables import read_by_batch, write_by_batch
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -130,6 +132,20 @@ def stream_gate_verdicts(
     """
     verdict_path = f"{root}/verdicts"
 
+    def publish(verdicts: DataFrame, runs: DataFrame) -> None:
+        write_by_batch(verdicts, verdict_path, runs)
+        current = read_verdicts(spark, verdict_path).join(runs.select("batch_id").distinct(), "batch_id", "left_semi")
+        write_by_batch(volume_alerts(current), f"{root}/alerts", runs)
+
+    # A run that lands nothing never shows up in the stream, so every run
+    # without a verdict starts with one for no rows.
+    nothing = staged_counts(spark.createDataFrame([], STAGING_SCHEMA))
+    write_by_batch(volume_gate(nothing, latest_settings(requests.limit(0))), verdict_path, requests.limit(0))
+    silent = requests.join(read_verdicts(spark, verdict_path).select("batch_id").distinct(), "batch_id", "left_anti")
+    shared_root(spark)
+    silent = silent.select(*requests.columns).checkpoint()
+    publish(volume_gate(nothing, latest_settings(silent)), silent)
+
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
         ids = _touched(batch_df)
         if not ids:
@@ -137,16 +153,14 @@ def stream_gate_verdicts(
         run_requests = requests.where(F.col("batch_id").isin(ids))
         st = stage(_landed_for(spark, landing_dir, ids), run_requests)
         verdicts = volume_gate(staged_counts(st.rows), st.settings)
-        write_by_batch(verdicts, verdict_path)
-        current = spark.read.parquet(verdict_path).where(F.col("batch_id").isin(ids))
-        write_by_batch(volume_alerts(current), f"{root}/alerts")
+        publish(verdicts, run_requests)
 
     stream = read_landing_stream(spark, landing_dir, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now), verdict_path
 
 
 def read_verdicts(spark: SparkSession, verdict_path: str) -> DataFrame:
-    return spark.read.parquet(verdict_path).select(*REQUEST_KEY, "n_rows", "min_rows", "passed")
+    return read_by_batch(spark, verdict_path, VERDICT_SCHEMA)
 
 
 def stream_page_status_windows(
