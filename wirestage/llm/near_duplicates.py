@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirestage.llm.storage import written
+from wirestage.llm.storage import broadcast_if_small, written
 from wirestage.llm.words import pieces
 
 HASH_SEED = 42
@@ -211,6 +211,6 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
     prints = written(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     components = connected_components(link_fingerprints(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     labelled = written(prints.join(components, "fingerprint", "left"), "fingerprint-components")
-    lowest = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("lowest_id"))
-    groups = labelled.join(lowest, "component", "left").select("fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id"))
+    lowest = written(labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("lowest_id")), "lowest-ids")
+    groups = labelled.join(broadcast_if_small(lowest), "component", "left").select("fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id"))
     return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
