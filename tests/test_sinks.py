@@ -59,6 +59,21 @@ def test_replace_batches_rerun_and_emptied_batch(spark):
     assert {r["batch_id"]: r["n"] for r in spark.table(name).groupBy("batch_id").agg(F.count("*").alias("n")).collect()} == {"b2": 2}
 
 
+@pytest.mark.parametrize("session_mode", ["static", "dynamic"])
+def test_other_writers_settings_do_not_matter(spark, session_mode):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    name = sinks.create_table(staging_rows(spark, "b1", 3).union(staging_rows(spark, "b2", 2)), sinks.table_name("t"), partition_by=["batch_id"])
+    spark.conf.set(key, session_mode)
+    try:
+        sinks.replace_partitions(staging_rows(spark, "b2", 1), name)
+        assert sorted(r["batch_id"] for r in spark.table(name).collect()) == ["b1", "b1", "b1", "b2"]
+        sinks.overwrite_table(staging_rows(spark, "b2", 1), name)
+        assert [r["batch_id"] for r in spark.table(name).collect()] == ["b2"]
+        assert spark.conf.get(key) == session_mode
+    finally:
+        spark.conf.unset(key)
+
+
 def test_typed_table_rejects_long_values(spark):
     schema = spark.createDataFrame([("x", "y")], "author string, other string").schema
     name = sinks.create_typed_table(spark, schema, sinks.table_name("typed"), {"author": 3, "missing": 9})

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
@@ -73,25 +72,6 @@ def lasting_table(spark: SparkSession, purpose: str, root: str, schema: T.Struct
     return name
 
 
-@contextmanager
-def overwrite_mode(spark: SparkSession, mode: str):
-    """Run writes with ``spark.sql.sources.partitionOverwriteMode`` set.
-
-    ``insertInto`` takes the mode from the session, not from writer options,
-    so the setting is scoped around the write and restored afterwards.
-    """
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, mode)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 def _aligned(df: DataFrame, table: str) -> DataFrame:
     """``df`` with the target's columns, by name, in the target's order and
     types (``insertInto`` itself matches by position)."""
@@ -104,20 +84,30 @@ def append_table(df: DataFrame, table: str) -> None:
     _aligned(df, table).write.insertInto(table, overwrite=False)
 
 
+def _overwrite(df: DataFrame, table: str, mode: str) -> None:
+    """``INSERT OVERWRITE`` with its own partition mode.
+
+    The mode belongs to this one statement, not to the session, so writers
+    that share a session can't change each other's.
+    """
+    df.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {table} WITH ('partitionOverwriteMode' = '{mode}') SELECT * FROM {{rows}}",
+        rows=_aligned(df, table),
+    )
+
+
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Replace all rows of an existing table, keeping its definition.
 
     The table's files are truncated and rewritten in place (``INSERT
     OVERWRITE``); the table is never dropped and recreated.
     """
-    with overwrite_mode(df.sparkSession, "static"):
-        _aligned(df, table).write.insertInto(table, overwrite=True)
+    _overwrite(df, table, "static")
 
 
 def replace_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions that ``df`` has rows for (dynamic overwrite)."""
-    with overwrite_mode(df.sparkSession, "dynamic"):
-        _aligned(df, table).write.insertInto(table, overwrite=True)
+    _overwrite(df, table, "dynamic")
 
 
 def clear_partitions(spark: SparkSession, table: str, column: str, values) -> None:
@@ -130,11 +120,10 @@ def clear_partitions(spark: SparkSession, table: str, column: str, values) -> No
     others = [f for f in spark.table(table).schema.fields if f.name != column]
     select_list = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in others)
     for value in values:
-        with overwrite_mode(spark, "static"):
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = :value) SELECT {select_list} WHERE false",
-                args={"value": value},
-            )
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = :value) SELECT {select_list} WHERE false",
+            args={"value": value},
+        )
 
 
 def replace_batches(rows: DataFrame, table: str, batches: DataFrame, column: str = "batch_id") -> None:
