@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.helpers import assert_same_rows, duck
-from wirestage.plans import audits, loading, reports, staging, tables
+from wirestage.plans import audits, loading, mining, reports, staging, tables
 
 CASES = {
     "stage_batch": (staging.stage_batch, staging.STAGE_BATCH_SQL),
@@ -60,6 +60,8 @@ CASES = {
     "check_widths": (reports.check_widths_job, reports.CHECK_WIDTHS_SQL),
     "drop_columns": (reports.drop_columns_job, reports.DROP_COLUMNS_SQL),
     "warehouse_growth_by_run": (reports.warehouse_growth_by_run, reports.WAREHOUSE_GROWTH_BY_RUN_SQL),
+    "article_catalog": (mining.article_catalog, mining.ARTICLE_CATALOG_SQL),
+    "trending_terms": (mining.trending_terms, mining.TRENDING_TERMS_SQL),
     "append_table": (tables.append_table, tables.APPEND_TABLE_SQL),
     "union_pages": (tables.union_pages, tables.UNION_PAGES_SQL),
     "overwrite_table": (tables.overwrite_table, tables.OVERWRITE_TABLE_SQL),
