@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.pages import article, body, page_row, pages_df, requests_df
-from wirestage.sources.rest import _redact, fetch_pages, table_transport
+from wirestage.sources.rest import _redact, fetch_pages, recorded_transport, table_transport
 
 
 def service(spark):
@@ -34,10 +34,26 @@ def test_fetch_pages_plans_from_page_one(spark, scratch):
     }
     again = fetch_pages(spark, reqs, table_transport(service(spark)), f"{scratch}/landing")
     assert again.count() == len(rows)
-    landed = spark.read.parquet(f"{scratch}/landing")
+    # Pages without a readable body were asked again; good bodies landed once.
+    landed = spark.read.parquet(f"{scratch}/landing").where("readable")
     assert landed.count() == landed.select("batch_id", "topic", "language", "page").distinct().count()
 
 
+def test_failed_calls_are_tried_again_and_good_bodies_reused(spark, scratch):
+    # Made-up recording: page 1 times out once, page 2 fails in the first run.
+    good = lambda n: body(150, [article(n)])
+    calls = [("b1", "t", "en", 1, 1, None, None, "timed out"), ("b1", "t", "en", 1, 2, 200, good(1), None), ("b1", "t", "en", 2, 1, 500, "{}", "HTTP 500")]
+    schema = "batch_id string, topic string, language string, page int, attempt int, status int, body string, error string"
+    reqs = requests_df(spark, [("b1", "t", "en", None, 1)])
+    fetch = lambda recorded: {
+        r.page: (r.attempts, r.status, r.body)
+        for r in fetch_pages(spark, reqs, recorded_transport(spark.createDataFrame(recorded, schema)), f"{scratch}/retry", calls=2).collect()
+    }
+    assert fetch(calls) == {1: (2, 200, good(1)), 2: (2, None, None)}
+    later = [("b1", "t", "en", 1, 1, 200, good(9), None), ("b1", "t", "en", 2, 1, 200, good(2), None)]
+    assert fetch(later) == {1: (2, 200, good(1)), 2: (1, 200, good(2))}
+
+
 def test_api_key_is_redacted():
     text = "GET https://api.example/v2/everything?q=x&apiKey=SECRET123&page=2 failed: SECRET123"
     out = _redact(text, "SECRET123")

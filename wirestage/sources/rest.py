@@ -1,15 +1,18 @@
 """Paginated search scan: fetch page 1, learn the total, fetch the rest.
 
 The scan is two distributed steps.  Step one fetches page 1 of every request;
-its bodies are landed (written once) before anything reads them, so task
-retries and later actions never call the service again for a landed page.
-Step two plans pages 2..n from the landed totals and fetches those.  Pages
-already landed by an earlier, interrupted attempt are not fetched again.
+step two plans pages 2..n from the landed totals and fetches those.  All
+answers are landed (written once) before anything reads them, so task retries
+and later actions never call the service again.  A call that brings no
+readable body is repeated, in this run or a later one; a page with a readable
+body is never called again.
 
-A *transport* turns a DataFrame of wanted pages ``(batch_id, topic,
-language, page)`` into fetched pages ``(... , status, body, error)``:
+A *transport* turns a DataFrame of wanted pages ``(batch_id, topic, language,
+page, attempt)`` into answers ``(batch_id, topic, language, page, status,
+body, error)``:
 
 * ``table_transport`` answers from a table of earlier landings, as a join;
+* ``recorded_transport`` plays recorded calls back, one answer per attempt;
 * ``http_transport`` calls the search API from the executors with
   ``mapInPandas``, a bounded number of calls in flight per task.
 """
@@ -21,10 +24,12 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wirestage.functions.responses import is_readable, parse_body
 from wirestage.operators.landing import latest_landings, latest_settings, page_counts
-from wirestage.schemas import PAGE_KEY, REQUEST_KEY
+from wirestage.schemas import PAGE_KEY, PAGE_SIZE, REQUEST_KEY
 
-FETCHED_SCHEMA = "batch_id string, topic string, language string, page int, status int, body string, error string"
+ANSWER_SCHEMA = "batch_id string, topic string, language string, page int, status int, body string, error string"
+LANDING_SCHEMA = f"{ANSWER_SCHEMA}, attempt int, fetched_at timestamp, readable boolean"
 
 Transport = Callable[[DataFrame], DataFrame]
 
@@ -32,10 +37,23 @@ Transport = Callable[[DataFrame], DataFrame]
 def table_transport(landings: DataFrame) -> Transport:
     """Answer each wanted page with its latest landing in ``landings``; a page
     that never landed gets no status or body and the error ``missing``."""
-    latest = latest_landings(landings).select(*PAGE_KEY, "status", "body", "error")
+    return _lookup(latest_landings(landings).select(*PAGE_KEY, "status", "body", "error"), PAGE_KEY)
 
+
+def recorded_transport(answers: DataFrame) -> Transport:
+    """Answer call ``attempt`` for a page as the recording of that call did.
+
+    Of several recordings of one call the greatest body counts, then status,
+    then error.  Calls that were not recorded get the error ``missing``.
+    """
+    call = [*PAGE_KEY, "attempt"]
+    best = answers.groupBy(*call).agg(F.max(F.struct("body", "status", "error")).alias("_best"))
+    return _lookup(best.select(*call, "_best.*"), call)
+
+
+def _lookup(answers: DataFrame, key: list[str]) -> Transport:
     def fetch(wanted: DataFrame) -> DataFrame:
-        answered = wanted.select(*PAGE_KEY).join(latest.withColumn("_hit", F.lit(True)), PAGE_KEY, "left")
+        answered = wanted.select(*key).join(answers.withColumn("_hit", F.lit(True)), key, "left")
         return answered.select(
             *PAGE_KEY,
             "status",
@@ -57,9 +75,9 @@ def http_transport(
 ) -> Transport:
     """Call the search API for each wanted page from the executors.
 
-    Sends ``q``, ``language``, ``apiKey`` and, after page 1, ``page``.  Any
-    failure becomes a row with the error text (the key redacted); the key is
-    never written to a row.  The wanted pages (a small table) are spread
+    Sends ``q``, ``language``, ``apiKey``, after page 1 ``page``, and
+    ``pageSize`` if the wanted pages have a ``page_size``.  Any failure becomes
+    a row with the error text; the key is cut out of errors and bodies.  The wanted pages (a small table) are spread
     over ``tasks`` tasks (default: the cluster's parallelism), each keeping
     at most ``concurrency`` calls in flight.
     """
@@ -78,66 +96,101 @@ def http_transport(
                 params["apiKey"] = api_key
             if int(row["page"]) > 1:
                 params["page"] = int(row["page"])
+            if row.get("page_size"):
+                params["pageSize"] = int(row["page_size"])
             url = f"{base_url}?{urllib.parse.urlencode(params)}"
             try:
                 with urllib.request.urlopen(url, timeout=timeout) as resp:
-                    return resp.status, resp.read().decode("utf-8"), None
+                    return resp.status, _redact(resp.read().decode("utf-8"), api_key), None
             except urllib.error.HTTPError as err:
                 body = err.read().decode("utf-8", errors="replace")
-                return err.code, body, _redact(f"HTTP {err.code}", api_key)
+                return err.code, _redact(body, api_key), _redact(f"HTTP {err.code}", api_key)
             except Exception as err:
                 return None, None, _redact(str(err), api_key)
 
-        for pdf in batches:
-            with ThreadPoolExecutor(max_workers=concurrency) as pool:
-                answers = list(pool.map(one, pdf.to_dict("records")))
-            out = pdf[PAGE_KEY].copy()
-            out["status"] = pd.array([a[0] for a in answers], dtype="Int32")
-            out["body"] = [a[1] for a in answers]
-            out["error"] = [a[2] for a in answers]
-            yield out
+        # Each group of answers leaves the task before the next is fetched.
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            for pdf in batches:
+                for first in range(0, len(pdf), 4 * concurrency):
+                    some = pdf.iloc[first : first + 4 * concurrency]
+                    answers = list(pool.map(one, some.to_dict("records")))
+                    out = some[PAGE_KEY].copy()
+                    out["status"] = pd.array([a[0] for a in answers], dtype="Int32")
+                    out["body"] = [a[1] for a in answers]
+                    out["error"] = [a[2] for a in answers]
+                    yield out
 
     def fetch(wanted: DataFrame) -> DataFrame:
         n = tasks or wanted.sparkSession.sparkContext.defaultParallelism
-        spread = wanted.select(*PAGE_KEY).repartition(n, *PAGE_KEY)
-        return spread.mapInPandas(fetch_partition, FETCHED_SCHEMA)
+        sizes = [c for c in wanted.columns if c == "page_size"]
+        spread = wanted.select(*PAGE_KEY, *sizes).repartition(n, *PAGE_KEY)
+        return spread.mapInPandas(fetch_partition, ANSWER_SCHEMA)
 
     return fetch
 
 
-def fetch_pages(spark: SparkSession, requests: DataFrame, transport: Transport, landing_path: str) -> DataFrame:
-    """Fetch every planned page of every request, landing each body once.
+def fetch_pages(
+    spark: SparkSession,
+    requests: DataFrame,
+    transport: Transport,
+    landing_path: str,
+    calls: int = 3,
+    page_sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Fetch every planned page of every request, landing each good body once.
 
     Requests use their latest settings.  Page 1 of each is fetched and
-    landed; when its body is readable, pages 2..ceil(total/100) (capped by
-    ``max_pages``) are fetched and landed.  Returns one row per fetched page.
+    landed; when its body is readable, pages 2..ceil(total/size) (capped by
+    ``max_pages``) are fetched and landed.  ``size`` is the request's largest
+    ``page_size`` in ``page_sizes``, or the service's.  A page is called up to
+    ``calls`` times until its body is readable.  Returns one row per fetched
+    page with its last answer and the number of calls, ``attempts``.
     """
     settings = latest_settings(requests)
-    wanted_first = settings.select(*REQUEST_KEY, F.lit(1).cast("int").alias("page"))
-    _land(spark, wanted_first, transport, landing_path)
-    landed = _read_landed(spark, landing_path)
-    counts = page_counts(landed.withColumn("fetched_at", F.current_timestamp()), settings)
-    wanted_rest = counts.where(F.col("n_pages") > 1).select(
-        *REQUEST_KEY, F.explode(F.sequence(F.lit(2), F.col("n_pages"))).alias("page")
-    )
-    _land(spark, wanted_rest, transport, landing_path)
-    planned = counts.select(*REQUEST_KEY, F.coalesce(F.col("n_pages"), F.lit(1)).alias("_n"))
-    landed = _read_landed(spark, landing_path)
+    if page_sizes is not None:
+        asked = page_sizes.where("page_size >= 1").groupBy(*REQUEST_KEY).agg(F.max("page_size").alias("page_size"))
+        settings = settings.join(asked, REQUEST_KEY, "left").fillna(PAGE_SIZE, ["page_size"])
+    sizes = [c for c in settings.columns if c == "page_size"]
+    _land(spark, settings.select(*REQUEST_KEY, *sizes, F.lit(1).alias("page")), transport, landing_path, calls)
+    counts = page_counts(_last_answers(spark, landing_path), settings)
+    rest = counts.where("n_pages > 1").select(*REQUEST_KEY, F.explode(F.sequence(F.lit(2), "n_pages")).alias("page"))
+    _land(spark, rest.join(settings.select(*REQUEST_KEY, *sizes), REQUEST_KEY), transport, landing_path, calls)
+    planned = counts.select(*REQUEST_KEY, F.coalesce("n_pages", F.lit(1)).alias("_n"))
     return (
-        landed.join(planned, REQUEST_KEY, "inner")
-        .where((F.col("page") == 1) | (F.col("page") <= F.col("_n")))
-        .select(*PAGE_KEY, "status", "body", "error")
+        _last_answers(spark, landing_path)
+        .join(planned, REQUEST_KEY)
+        .where("page = 1 OR page <= _n")
+        .select(*PAGE_KEY, F.col("attempt").alias("attempts"), "status", "body", "error")
     )
 
 
 def _read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(FETCHED_SCHEMA).parquet(landing_path)
-    except Exception:
-        return spark.createDataFrame([], FETCHED_SCHEMA)
+    # Appending nothing makes the folder; any other read error is raised.
+    spark.createDataFrame([], LANDING_SCHEMA).write.mode("append").parquet(landing_path)
+    return spark.read.schema(LANDING_SCHEMA).parquet(landing_path)
 
 
-def _land(spark: SparkSession, wanted: DataFrame, transport: Transport, landing_path: str) -> None:
-    """Fetch the wanted pages not landed yet and append them to the landing."""
-    todo = wanted.join(_read_landed(spark, landing_path).select(*PAGE_KEY), PAGE_KEY, "left_anti")
-    transport(todo).select(*PAGE_KEY, "status", "body", "error").write.mode("append").parquet(landing_path)
+def _last_answers(spark: SparkSession, landing_path: str) -> DataFrame:
+    """The last answer of every landed page, found without its body."""
+    landed = _read_landed(spark, landing_path)
+    last = landed.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "attempt")).alias("_last"))
+    return landed.join(last.select(*PAGE_KEY, "_last.*"), [*PAGE_KEY, "fetched_at", "attempt"])
+
+
+def _land(spark: SparkSession, wanted: DataFrame, transport: Transport, landing_path: str, calls: int) -> None:
+    """Call the wanted pages that have no readable body yet; append the answers."""
+    for attempt in range(1, calls + 1):
+        good = _read_landed(spark, landing_path).where("readable").select(*PAGE_KEY)
+        todo = wanted.join(good, PAGE_KEY, "left_anti").withColumn("attempt", F.lit(attempt))
+        if todo.isEmpty():
+            return
+        answers = transport(todo).select(
+            *PAGE_KEY,
+            "status",
+            "body",
+            "error",
+            F.lit(attempt).alias("attempt"),
+            F.current_timestamp().alias("fetched_at"),
+            is_readable(parse_body("body")).alias("readable"),
+        )
+        answers.write.mode("append").parquet(landing_path)
