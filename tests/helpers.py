@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["news_requests", "response_pages", "staged_articles", "article_warehouse"]
+TABLES = ["news_requests", "request_page_sizes", "http_answers", "response_pages", "staged_articles", "article_warehouse"]
 
 
 def duck(sql: str, tables_dir: str) -> pd.DataFrame:

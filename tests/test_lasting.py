@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.pages import body, page_row, pages_df
 from wirestage.functions.time import parse_published
-from wirestage.plans.loading import clean_and_load, load_with_record_ids, run_gated_load
+from wirestage.plans.loading import clean_and_load, load_run_history, load_with_record_ids, run_gated_load
 from wirestage.schemas import VERDICT_SCHEMA
 from wirestage.sinks.tables import read_by_batch, write_by_batch
 from wirestage.sources.responses import parse_responses
@@ -21,6 +21,15 @@ def test_second_load_keeps_rows_and_continues_ids(spark, data_root, scratch):
     assert clean_and_load(spark, tables, root=f"{scratch}/plain").count() == 2 * count > 0
 
 
+def test_run_history_repeated_changes_only_ids(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    load = lambda: load_run_history(spark, tables, root=f"{scratch}/history")
+    first, top = load().drop("idrecord").collect(), load().agg(F.max("idrecord")).first()[0]
+    again = load()
+    assert sorted(map(str, first)) == sorted(map(str, again.drop("idrecord").collect()))
+    assert again.agg(F.max("idrecord")).first()[0] > top
+
+
 def test_reports_keep_run_ids_apart_and_drop_stale_rows(spark, scratch):
     rows = spark.createDataFrame([("007", "t", "en", 1, 5, False), ("7", "t", "en", 9, 5, True)], VERDICT_SCHEMA)
     write_by_batch(rows, f"{scratch}/v", rows)

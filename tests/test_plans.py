@@ -42,6 +42,14 @@ def test_staging_has_no_python_on_the_row_path(spark, data_root):
     assert "from_json" in text
 
 
+def test_kept_answers_are_not_decoded_or_shuffled_again(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    st = stage(read_table(spark, tables_dir, "response_pages"), read_table(spark, tables_dir, "news_requests"), keep=True)
+    for result in (st.rows, st.quarantine, st.counts):
+        text = plan_text(result)
+        assert "from_json" not in text and "body" not in text
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     df = read_table(spark, tables_dir, "article_warehouse").where(F.col("topic") == "x").select("idrecord")

@@ -60,6 +60,8 @@ CASES = {
     "check_widths": (reports.check_widths_job, reports.CHECK_WIDTHS_SQL),
     "drop_columns": (reports.drop_columns_job, reports.DROP_COLUMNS_SQL),
     "warehouse_growth_by_run": (reports.warehouse_growth_by_run, reports.WAREHOUSE_GROWTH_BY_RUN_SQL),
+    "http_fetch_pages": (staging.http_fetch_pages, staging.HTTP_FETCH_PAGES_SQL),
+    "load_run_history": (loading.load_run_history, loading.LOAD_RUN_HISTORY_SQL),
     "article_catalog": (mining.article_catalog, mining.ARTICLE_CATALOG_SQL),
     "trending_terms": (mining.trending_terms, mining.TRENDING_TERMS_SQL),
     "append_table": (tables.append_table, tables.APPEND_TABLE_SQL),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from wirestage.schemas import PAGE_SIZE, RESPONSE_TYPE
 
@@ -18,6 +18,11 @@ def parse_body(body="body") -> Column:
     return F.from_json(F.when(ends_with_object(b), b), RESPONSE_TYPE)
 
 
+def answer_of(pages: DataFrame) -> Column:
+    """The decoded body: column ``answer`` where it was decoded before."""
+    return F.col("answer") if "answer" in pages.columns else parse_body("body")
+
+
 def ends_with_object(body: Column) -> Column:
     """True if nothing but white space follows the last closing brace."""
     return F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
@@ -47,7 +52,8 @@ def unreadable_reason(body: Column, parsed: Column) -> Column:
     integer ``totalResults`` (error bodies).
     """
     return (
-        F.when(body.isNull(), F.lit("no_body"))
+        F.when(is_readable(parsed), F.lit(None))
+        .when(body.isNull(), F.lit("no_body"))
         .when(F.json_object_keys(body).isNull() | ~ends_with_object(body), F.lit("bad_json"))
-        .when(~is_readable(parsed), F.lit("no_total"))
+        .otherwise(F.lit("no_total"))
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from wirestage.functions.responses import is_readable, parse_body
+from wirestage.functions.responses import answer_of, is_readable
 from wirestage.schemas import PAGE_KEY, PAGE_SIZE, REQUEST_KEY
 
 
@@ -53,10 +53,12 @@ def page_counts(latest: DataFrame, settings: DataFrame) -> DataFrame:
     ``total_results`` is page 1's reported total and ``n_pages`` is
     ``ceil(total / 100)``, capped by ``max_pages`` unless that is NULL.  Both
     are NULL when page 1 never landed or its latest landing is unreadable.
-    One row per request of ``settings``.
+    One row per request of ``settings``; a column ``page_size`` there replaces
+    the service's usual page size.
     """
+    size = F.col("page_size") if "page_size" in settings.columns else F.lit(PAGE_SIZE)
     first = latest.where(F.col("page") == 1).select(
-        *REQUEST_KEY, parse_body("body").alias("_p")
+        *REQUEST_KEY, answer_of(latest).alias("_p")
     )
     first = first.select(
         *REQUEST_KEY,
@@ -66,7 +68,7 @@ def page_counts(latest: DataFrame, settings: DataFrame) -> DataFrame:
     # missing or unreadable page 1 leaves the count NULL, never the cap.
     # The cap applies before the count is narrowed, so an absurd total of a
     # capped request is harmless; without a cap it leaves the count NULL.
-    n = F.ceil(F.col("total_results") / F.lit(PAGE_SIZE)).cast("long")
+    n = F.ceil(F.col("total_results") / size).cast("long")
     capped = F.when(F.col("max_pages").isNull(), n).otherwise(F.least(n, F.col("max_pages")))
     n_pages = F.when(F.col("total_results").isNotNull(), F.greatest(capped, F.lit(0)))
     return settings.join(first, REQUEST_KEY, "left").select(

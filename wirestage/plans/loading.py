@@ -20,6 +20,7 @@ from wirestage.plans.staging import read_staging, run_batches, stage, write_stag
 from wirestage.schemas import (
     LOADED_COLUMNS,
     LOADED_SCHEMA,
+    REQUEST_KEY,
     STAGING_COLUMNS,
     STAGING_SCHEMA,
     WAREHOUSE_COLUMNS,
@@ -126,7 +127,20 @@ def run_gated_load(
     staging_table: str | None = None,
 ) -> DataFrame:
     """``gated_load`` over given pages and requests, writing under ``root``."""
-    st = stage(pages, requests, load_ts)
+    loaded, _, batches = gate_runs(spark, pages, requests, root, load_ts, staging_table)
+    warehouse_table = warehouse_table or new_warehouse_table(spark, root)
+    replace_batches(loaded, warehouse_table, batches)
+    return read_loaded(spark, warehouse_table).join(batches, "batch_id", "left_semi").select(*LOADED_COLUMNS)
+
+
+def gate_runs(
+    spark: SparkSession, pages: DataFrame, requests: DataFrame, root: str, load_ts=DEFAULT_LOAD_TS, staging_table: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stage and gate runs, and write their verdicts and alerts under ``root``.
+
+    Returns the cleaned rows of passing requests, the verdicts and the batches.
+    """
+    st = stage(pages, requests, load_ts, keep=True)
     written = write_stage(spark, st, root, staging_table)
     batches = run_batches(st)
     staged = read_staging(spark, written["staging"]).join(batches, "batch_id", "left_semi")
@@ -134,10 +148,35 @@ def run_gated_load(
     write_by_batch(verdicts, f"{root}/verdicts", batches)
     verdicts = read_by_batch(spark, f"{root}/verdicts", verdicts.schema).join(batches, "batch_id", "left_semi")
     write_by_batch(volume_alerts(verdicts, load_ts), f"{root}/alerts", batches)
-    loaded = clean(release_passing(staged, verdicts), load_ts)
-    warehouse_table = warehouse_table or new_warehouse_table(spark, root)
-    replace_batches(loaded, warehouse_table, batches)
-    return read_loaded(spark, warehouse_table).join(batches, "batch_id", "left_semi").select(*LOADED_COLUMNS)
+    return clean(release_passing(staged, verdicts), load_ts), verdicts, batches
+
+
+def load_run_history(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS, root: str | None = None) -> DataFrame:
+    """Load the daily runs into one warehouse that starts as ``article_warehouse``.
+
+    A passing request's rows replace those it had; all others stay.  Runs
+    touch only their own batches, so all are loaded in one pass and their
+    order shows in the record ids alone.  Calls with the same ``root`` share
+    the warehouse, its ids and the staging table.
+    """
+    pages = read_table(spark, tables_dir, "response_pages")
+    requests = read_table(spark, tables_dir, "news_requests")
+    start_rows = read_table(spark, tables_dir, "article_warehouse").select(*WAREHOUSE_COLUMNS)
+    start_rows = start_rows.withColumn("n_words", F.lit(None).cast("int"))
+    root = root or workspace(spark, "load_run_history")
+    warehouse = lasting_table(spark, "history", root, start_rows.schema, ["batch_id"])
+    if spark.table(warehouse).isEmpty():
+        append_table(start_rows, warehouse)
+
+    loaded, verdicts, batches = gate_runs(spark, pages, requests, root, load_ts)
+    started = requests.groupBy("batch_id").agg(F.min("requested_at").alias("run_started"))
+    new_rows = loaded.withColumn("urltoimage", F.lit(None).cast("string")).join(started, "batch_id")
+    start = spark.table(warehouse).agg(F.coalesce(F.max("idrecord"), F.lit(0)) + 1).first()[0]
+    numbered = assign_record_ids(new_rows, ["run_started", *RECORD_ID_ORDER], start).drop("run_started")
+    replaced = verdicts.where("passed").select(*REQUEST_KEY)
+    kept = spark.table(warehouse).join(batches, "batch_id", "left_semi").join(replaced, REQUEST_KEY, "left_anti")
+    replace_batches(kept.unionByName(numbered), warehouse, batches)
+    return spark.table(warehouse).select(*start_rows.columns)
 
 
 def direct_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -253,3 +292,17 @@ SELECT (SELECT coalesce(max(idrecord), 0) FROM article_warehouse)
          description NULLS FIRST, content NULLS FIRST, source_name NULLS FIRST, source_id NULLS FIRST) AS idrecord,
        *
 FROM cleaned"""
+
+# The starting warehouse with the rows of passing requests replaced by those
+# of the runs, numbered run after run.
+LOAD_RUN_HISTORY_SQL = f"""WITH {STAGE_CTES}, {VERDICT_CTES},
+to_clean AS (SELECT s.* FROM staged s SEMI JOIN (FROM verdicts WHERE passed) USING (batch_id, topic, language)),
+{CLEANED_CTE},
+runs AS (SELECT batch_id, min(requested_at) AS run_started FROM news_requests GROUP BY batch_id)
+SELECT {", ".join(WAREHOUSE_COLUMNS)}, CAST(NULL AS INTEGER) AS n_words
+FROM article_warehouse ANTI JOIN (FROM verdicts WHERE passed) USING (batch_id, topic, language)
+UNION ALL BY NAME
+SELECT (SELECT coalesce(max(idrecord), 0) FROM article_warehouse)
+       + row_number() OVER (ORDER BY run_started, batch_id, {", ".join(f"{c} NULLS FIRST" for c in RECORD_ID_ORDER[1:])}) AS idrecord,
+       CAST(NULL AS VARCHAR) AS urltoimage, cleaned.*
+FROM cleaned JOIN runs USING (batch_id)"""

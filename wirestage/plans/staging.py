@@ -2,14 +2,15 @@
 
 Plan of ``stage``:
 
-    response_pages --max per page--> latest landings --parse--> page 1 totals
-    news_requests  --max per key---> latest settings ------------'   |
-                                                         planned page counts
-    latest landings --join on request key, 1 <= page <= n--> counted pages
+    response_pages --latest per page, decode--> latest answers --> page 1 totals
+    news_requests  --max per key--------------> latest settings --------'   |
+                                                           planned page counts
+    latest answers --join on request key, 1 <= page <= n--> counted pages
     counted pages --explode articles, parse time, stamp--> staging rows
 
-Bodies are shuffled once (the latest-landing aggregate); the join with the
-per-request plan is broadcast by adaptive execution when it is small.
+A load that writes several tables keeps the latest answers first
+(``keep_latest``): each body is decoded once, and only pages that landed more
+than once have their bodies shuffled.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from wirestage.plans.reference_sql import (
     ALL_ARTICLES_CTES,
     LOAD_TS,
     PUBLISHED,
+    READABLE,
     STAGE_CTES,
     STAGING_COLS,
 )
@@ -46,30 +48,56 @@ class Stage:
     """The pieces of one staging run, all lazy DataFrames."""
 
     settings: DataFrame  # latest settings per request
-    latest: DataFrame  # latest landing per page
+    latest: DataFrame  # latest landing per page, decoded
     counts: DataFrame  # planned page count per request
     counted: DataFrame  # latest landings of planned pages
     rows: DataFrame  # staging rows
     quarantine: DataFrame  # unreadable pages the run depended on
 
 
+def decode(latest: DataFrame) -> DataFrame:
+    """Landings with the decoded ``answer``, or the ``reason`` it can't be read,
+    in place of the body."""
+    decoded = latest.withColumn("answer", parse_body("body"))
+    reason = unreadable_reason(F.col("body"), F.col("answer"))
+    return decoded.select(*PAGE_KEY, "fetched_at", "status", "error", "answer", reason.alias("reason"))
+
+
+def keep_latest(pages: DataFrame) -> DataFrame:
+    """``decode`` of the latest landings, written once to the shared folder.
+
+    Pages that landed once pass without a shuffle.  The keys of the others are
+    written first, so that Spark knows their size and broadcasts them only if
+    they are small.
+    """
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        path = workspace(df.sparkSession, name)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    pages = pages.select(*PAGE_KEY, "fetched_at", "status", "body", "error")
+    again = kept(pages.groupBy(*PAGE_KEY).count().where("count > 1").select(*PAGE_KEY), "repeated-pages")
+    once = pages.join(again, PAGE_KEY, "left_anti")
+    latest = once.unionByName(latest_landings(pages.join(again, PAGE_KEY, "left_semi")))
+    return kept(decode(latest), "latest-answers")
+
+
 def quarantine(latest: DataFrame) -> DataFrame:
-    """Unreadable landings with the reason: ``no_body``, ``bad_json`` or ``no_total``."""
-    reason = unreadable_reason(F.col("body"), parse_body("body"))
-    return latest.select(
-        *PAGE_KEY, "fetched_at", "status", "error", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    """Unreadable decoded landings: ``no_body``, ``bad_json`` or ``no_total``."""
+    return latest.where("reason IS NOT NULL").select(*PAGE_KEY, "fetched_at", "status", "error", "reason")
 
 
-def stage(pages: DataFrame, requests: DataFrame, load_ts=DEFAULT_LOAD_TS) -> Stage:
+def stage(pages: DataFrame, requests: DataFrame, load_ts=DEFAULT_LOAD_TS, keep: bool = False) -> Stage:
     """Stage landed pages for the requests in ``requests``.
 
     Only the latest landing of a page counts; a request's latest settings
     decide its page cap; page 1's total decides how many pages count; pages
-    of unknown requests are ignored; unreadable pages add no rows.
+    of unknown requests are ignored; unreadable pages add no rows.  ``keep``
+    writes the latest answers first, for runs that use several of the results.
     """
     settings = latest_settings(requests)
-    latest = latest_landings(pages)
+    latest = keep_latest(pages) if keep else decode(latest_landings(pages))
     counts = page_counts(latest, settings)
     counted = counted_landings(latest, counts)
     rows = normalize_articles(counted, load_ts)
@@ -126,7 +154,7 @@ def stage_batch(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS) -
     pages = read_table(spark, tables_dir, "response_pages")
     requests = read_table(spark, tables_dir, "news_requests")
     root = workspace(spark, "stage_batch")
-    written = write_stage(spark, stage(pages, requests, load_ts), root)
+    written = write_stage(spark, stage(pages, requests, load_ts, keep=True), root)
     return read_staging(spark, written["staging"])
 
 
@@ -149,7 +177,7 @@ def quarantine_bad_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     their own table."""
     pages = read_table(spark, tables_dir, "response_pages")
     root = workspace(spark, "quarantine")
-    quarantine(latest_landings(pages)).write.mode("overwrite").parquet(f"{root}/quarantine")
+    quarantine(decode(latest_landings(pages))).write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
 
 
@@ -164,7 +192,23 @@ def fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "response_pages")
     requests = read_table(spark, tables_dir, "news_requests")
     root = workspace(spark, "fetch_pages")
-    return scan(spark, requests, table_transport(pages), f"{root}/landing")
+    # A table gives the same answer however often it is asked.
+    return scan(spark, requests, table_transport(pages), f"{root}/landing", calls=1).drop("attempts")
+
+
+def http_fetch_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Run the paginated scan of the search service on recorded answers.
+
+    Each request asks for its own page size, and failed calls are tried
+    again.  Scans with the same ``root`` share the bodies they landed.
+    """
+    from wirestage.sources.rest import fetch_pages as scan, recorded_transport
+
+    requests, sizes, answers = (
+        read_table(spark, tables_dir, t) for t in ("news_requests", "request_page_sizes", "http_answers")
+    )
+    root = root or workspace(spark, "http_fetch_pages")
+    return scan(spark, requests, recorded_transport(answers), f"{root}/landing", page_sizes=sizes)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------
@@ -212,3 +256,33 @@ SELECT w.batch_id, w.topic, w.language, CAST(w.page AS INTEGER) AS page, l.statu
        CASE WHEN l.page IS NULL THEN 'missing' ELSE l.error END AS error
 FROM wanted w LEFT JOIN latest l
   ON l.batch_id = w.batch_id AND l.topic = w.topic AND l.language = w.language AND l.page = w.page"""
+
+# Pages the scan of the service fetches, with the last of up to three calls.
+HTTP_FETCH_PAGES_SQL = f"""WITH {STAGE_CTES},
+answers AS (
+  SELECT * FROM (SELECT *, {READABLE.format(b="body")} AS good, row_number() OVER (
+      PARTITION BY batch_id, topic, language, page, attempt
+      ORDER BY body DESC NULLS LAST, status DESC NULLS LAST, error DESC NULLS LAST) AS rn
+    FROM http_answers) WHERE rn = 1 AND attempt BETWEEN 1 AND 3),
+calls AS (
+  SELECT batch_id, topic, language, page, coalesce(min(attempt) FILTER (WHERE good), 3) AS attempts
+  FROM answers GROUP BY ALL),
+sizes AS (
+  SELECT batch_id, topic, language, max(page_size) AS page_size FROM request_page_sizes WHERE page_size >= 1 GROUP BY ALL),
+first_pages AS (
+  SELECT s.batch_id, s.topic, s.language, s.max_pages, coalesce(z.page_size, 100) AS page_size,
+         CASE WHEN a.good THEN CAST(json_extract(a.body, '$.totalResults') AS BIGINT) END AS total
+  FROM settings s LEFT JOIN sizes z USING (batch_id, topic, language)
+  LEFT JOIN calls c ON c.batch_id = s.batch_id AND c.topic = s.topic AND c.language = s.language AND c.page = 1
+  LEFT JOIN answers a ON a.batch_id = s.batch_id AND a.topic = s.topic AND a.language = s.language
+    AND a.page = 1 AND a.attempt = c.attempts),
+wanted AS (
+  SELECT batch_id, topic, language, 1 AS page FROM first_pages
+  UNION ALL
+  SELECT batch_id, topic, language, unnest(range(2, CAST(least(ceil(total / page_size), coalesce(max_pages, 1e9)) AS BIGINT) + 1))
+  FROM first_pages WHERE total IS NOT NULL)
+SELECT w.batch_id, w.topic, w.language, CAST(w.page AS INTEGER) AS page, CAST(coalesce(c.attempts, 3) AS INTEGER) AS attempts,
+       a.status, a.body, CASE WHEN a.page IS NULL THEN 'missing' ELSE a.error END AS error
+FROM wanted w LEFT JOIN calls c USING (batch_id, topic, language, page)
+LEFT JOIN answers a ON a.batch_id = w.batch_id AND a.topic = w.topic AND a.language = w.language
+  AND a.page = w.page AND a.attempt = coalesce(c.attempts, 3)"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from wirestage.functions.responses import is_readable, parse_body, response_class
+from wirestage.functions.responses import answer_of, is_readable, parse_body, response_class
 from wirestage.functions.time import parse_published
 from wirestage.schemas import REQUEST_KEY
 
@@ -52,7 +52,7 @@ def explode_articles(pages: DataFrame, keep: tuple[str, ...] = ("page", "fetched
     whose list is absent, null or empty give no rows.  Null elements of the
     list count as articles with every field NULL.
     """
-    parsed = pages.select(*REQUEST_KEY, *keep, parse_body("body").alias("_parsed"))
+    parsed = pages.select(*REQUEST_KEY, *keep, answer_of(pages).alias("_parsed"))
     readable = parsed.where(is_readable(F.col("_parsed")))
     exploded = readable.select(
         *REQUEST_KEY,

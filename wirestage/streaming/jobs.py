@@ -66,7 +66,7 @@ def stream_staging(
         if not ids:
             return
         run_requests = requests.where(F.col("batch_id").isin(ids))
-        st = stage(_landed_for(spark, landing_dir, ids), run_requests, load_ts)
+        st = stage(_landed_for(spark, landing_dir, ids), run_requests, load_ts, keep=True)
         write_stage(spark, st, root, staging_table)
 
     stream = read_landing_stream(spark, landing_dir, max_files_per_trigger)
