@@ -91,3 +91,12 @@ def test_top_k_matches_brute_force(spark):
     for r in sorted(got, key=lambda r: r["rank"]):
         mine.setdefault(r["g"], []).append((r["term"], r["n"]))
     assert mine == brute
+
+
+def test_copies_of_one_row_are_numbered_by_several_tasks(spark):
+    rows = spark.range(1_000_000).select(F.lit("same").alias("title")).union(spark.sql("SELECT 'other'"))
+    numbered = assign_record_ids(rows, ["title"], start=5)
+    ids = numbered.agg(F.min("idrecord"), F.max("idrecord"), F.countDistinct("idrecord")).first()
+    assert tuple(ids) == (5, 1_000_005, 1_000_001)
+    assert numbered.where("title = 'other'").first()["idrecord"] == 5
+    assert numbered.select(F.spark_partition_id()).distinct().count() > 1

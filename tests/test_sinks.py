@@ -89,10 +89,11 @@ def test_write_clustered_layout(spark):
         for i in range(300)
     ]
     df = spark.createDataFrame(rows, "idrecord long, source_name string, publishedat timestamp")
-    name = sinks.write_clustered(df, sinks.table_name("clustered"), buckets=4, spread=3)
+    name = sinks.write_clustered(df, sinks.table_name("clustered"), buckets=4, rows_per_file=40)
     assert sorted(r["idrecord"] for r in spark.table(name).collect()) == list(range(300))
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
     files = glob.glob(os.path.join(location.replace("file:", ""), "*.parquet"))
+    assert 300 / 40 / 2 < len(files) <= 300 / 40 + 4, "the number of files follows the rows"
     bucket_of = {}
     for f in files:
         bucket = int(re.search(r"_(\d{5})\.c\d{3}", os.path.basename(f)).group(1))

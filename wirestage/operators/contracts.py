@@ -11,6 +11,9 @@ from wirestage.session import shared_root
 # its partition; the partition index sits above them.
 _ROW_BITS = 33
 
+# Copies of one repeated row that a single task writes out.
+_COPIES_PER_TASK = 100_000
+
 
 def _order(c) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
@@ -20,7 +23,8 @@ def assign_record_ids(df: DataFrame, order_by, start=1, id_col: str = "idrecord"
     """Gap-free surrogate ids ``start, start+1, ...`` in a fixed total order.
 
     Equal rows are interchangeable, so they are first counted (a partial
-    aggregate, skew-safe) and expanded again with a copy index.  Sorting on
+    aggregate, skew-safe) and expanded again with a copy index, very many
+    copies by several tasks.  Sorting on
     ``order_by``, then every other column, then the copy index is a total
     order with no ties: the result does not depend on task order, so a
     recomputed task (a lost executor) reproduces it exactly, and the range
@@ -38,11 +42,7 @@ def assign_record_ids(df: DataFrame, order_by, start=1, id_col: str = "idrecord"
     cols = list(df.columns)
     named = [c for c in order_by if isinstance(c, str)]
     keys = [_order(c) for c in order_by] + [F.col(c).asc_nulls_first() for c in cols if c not in named]
-    copies = (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
-    )
+    copies = _expand(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")), cols)
     ordered = (
         copies.orderBy(*keys, F.col("_copy").asc())
         .withColumn("_pos", F.monotonically_increasing_id())
@@ -70,6 +70,19 @@ def assign_record_ids(df: DataFrame, order_by, start=1, id_col: str = "idrecord"
     )
 
 
+def _expand(counted: DataFrame, cols: list[str]) -> DataFrame:
+    """``_n`` copies of every row, numbered by ``_copy`` from 1."""
+    size = F.lit(_COPIES_PER_TASK).cast("long")
+    few = counted.where(F.col("_n") <= size).select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_copy"))
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = counted.where(F.col("_n") > size).select(
+        *cols, "_n", F.explode(F.sequence(F.lit(1).cast("long"), "_n", size)).alias("_first")
+    )
+    last = F.least(F.col("_n"), F.col("_first") + size - 1)
+    many = parts.repartition(tasks, "_first").select(*cols, F.explode(F.sequence("_first", last)).alias("_copy"))
+    return few.union(many)
+
+
 def check_widths(df: DataFrame, widths: dict[str, int], unit: str = "chars", id_col: str = "idrecord") -> DataFrame:
     """Values longer than their declared ``VARCHAR(n)`` width.
 

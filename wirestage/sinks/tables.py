@@ -211,18 +211,22 @@ def write_clustered(
     dist_key: str = "source_name",
     sort_key: str = "publishedat",
     buckets: int = 16,
-    spread: int = 4,
+    rows_per_file: int = 2_000_000,
 ) -> str:
     """Write a table bucketed by ``dist_key`` and sorted by ``sort_key``.
 
     Every row of one ``dist_key`` value lands in the same bucket, and every
-    file is ascending by ``sort_key``.  Rows are spread over ``spread`` tasks
-    per bucket by a hash of the whole row, so a source holding a large share
-    of the rows is written by several tasks instead of one.
+    file is ascending by ``sort_key``.  Each bucket is counted first and then
+    written as one file per ``rows_per_file`` rows, so tasks and files follow
+    the data: a source with a large share of the rows gets many of them.
     """
     ensure_database(df.sparkSession)
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
-    spread_rows = df.repartition(buckets * spread, F.col(dist_key), salt)
+    # The writer's own bucket of a row.
+    bucket = F.pmod(F.hash(dist_key), F.lit(buckets))
+    counted = df.groupBy(bucket.alias("_bucket")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    files = {r["_bucket"]: r["_files"] for r in counted.collect()}  # one row per bucket
+    spread = F.element_at(F.create_map(*[F.lit(x) for pair in files.items() for x in pair]), bucket) if files else F.lit(1)
+    spread_rows = df.repartition(max(1, sum(files.values())), bucket, F.pmod(F.xxhash64(*df.columns), spread))
     (
         spread_rows.write.format("parquet")
         .bucketBy(buckets, dist_key)
