@@ -105,12 +105,18 @@ def write_clustered(spark: SparkSession, tables_dir: str, buckets: int = 16) ->
     return spark.table(name).select(*WAREHOUSE_COLUMNS)
 
 
-def backfill_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the warehouse with ``n_words`` on every row, old rows included."""
-    wh = read_table(spark, tables_dir, "article_warehouse").select(*WAREHOUSE_COLUMNS)
-    rewritten = wh.withColumn("n_words", word_count("content"))
+def backfill_word_counts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rewrite the warehouse with ``n_words`` on every row, old rows included.
+
+    Given the name of a catalog table, rewrites that table instead of the
+    folder's, and the result takes its place.
+    """
+    wh = spark.table(warehouse) if warehouse else read_table(spark, tables_dir, "article_warehouse")
+    rewritten = wh.select(*WAREHOUSE_COLUMNS).withColumn("n_words", word_count("content"))
     name = sinks.create_table(rewritten, sinks.table_name("warehouse"))
-    return spark.table(name)
+    if warehouse:
+        sinks.swap_table(spark, warehouse, name)
+    return spark.table(warehouse or name)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------

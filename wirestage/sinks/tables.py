@@ -171,6 +171,14 @@ def read_by_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(marked).parquet(path).where(~F.col(_COVERED)).select(*schema.names)
 
 
+def swap_table(spark: SparkSession, table: str, successor: str) -> str:
+    """Give ``successor`` the name of ``table``; return the old table's new name."""
+    before = table_name("before")
+    spark.sql(f"ALTER TABLE {table} RENAME TO {before}")
+    spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
+    return before
+
+
 def clear_table(spark: SparkSession, table: str) -> None:
     """Delete every row and keep the table and its columns (``TRUNCATE``)."""
     spark.sql(f"TRUNCATE TABLE {table}")
