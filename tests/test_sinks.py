@@ -47,8 +47,8 @@ def test_refresh_reports_count(spark):
     assert {r["batch_id"] for r in spark.table(name).collect()} == {"b9"}
 
 
-def test_replace_batches_rerun_and_emptied_batch(spark):
-    name = sinks.create_empty_table(spark, STAGING_SCHEMA, sinks.table_name("t"), partition_by=["batch_id"])
+def test_replace_batches_rerun_and_emptied_batch(spark, scratch):
+    name = sinks.batch_table(spark, "t", scratch, STAGING_SCHEMA)
     run = spark.createDataFrame([("b1",), ("b2",)], "batch_id string")
     first = staging_rows(spark, "b1", 3).unionByName(staging_rows(spark, "b2", 2))
     sinks.replace_batches(first, name, run)
@@ -59,6 +59,15 @@ def test_replace_batches_rerun_and_emptied_batch(spark):
     assert {r["batch_id"]: r["n"] for r in spark.table(name).groupBy("batch_id").agg(F.count("*").alias("n")).collect()} == {"b2": 2}
 
 
+def test_rows_are_grouped_by_batch_before_the_write(spark, scratch):
+    name = sinks.batch_table(spark, "t", scratch, STAGING_SCHEMA)
+    rows = staging_rows(spark, "b", 400).withColumn("batch_id", F.concat(F.lit("b"), F.substring("title", -1, 1))).repartition(8)
+    sinks.replace_batches(rows, name, rows)
+    files = glob.glob(f"{scratch}/t/batch_id=*/*.parquet")
+    assert spark.table(name).count() == 400 and len(files) == 10
+    assert set(spark.table(name).columns) == set(STAGING_COLUMNS)
+
+
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
 def test_other_writers_settings_do_not_matter(spark, session_mode):
     key = "spark.sql.sources.partitionOverwriteMode"

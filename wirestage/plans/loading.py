@@ -29,10 +29,10 @@ from wirestage.schemas import (
 from wirestage.session import workspace
 from wirestage.sinks.tables import (
     append_table,
+    batch_table,
     create_empty_table,
     lasting_table,
     read_by_batch,
-    create_table,
     replace_batches,
     table_name,
     write_by_batch,
@@ -53,10 +53,10 @@ def clean(staged: DataFrame, load_ts=DEFAULT_LOAD_TS, enrich: bool = True) -> Da
     return add_word_count(stamp_load_time(rows, load_ts)).select(*LOADED_COLUMNS)
 
 
-def new_warehouse_table(spark: SparkSession, root: str, partition_by=("batch_id",)) -> str:
+def new_warehouse_table(spark: SparkSession, root: str) -> str:
     """The final-generation warehouse table under ``root`` (staging columns
     plus ``n_words``), partitioned by ``batch_id`` so a batch can be replaced."""
-    return lasting_table(spark, "warehouse", root, LOADED_SCHEMA, partition_by)
+    return batch_table(spark, "warehouse", root, LOADED_SCHEMA)
 
 
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
@@ -72,7 +72,7 @@ def clean_and_load(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS
     """
     staged = scan_table(spark, f"{tables_dir.rstrip('/')}/staged_articles.parquet")
     root = root or workspace(spark, "clean_and_load")
-    warehouse = new_warehouse_table(spark, root, partition_by=())
+    warehouse = lasting_table(spark, "cleaned_articles", root, LOADED_SCHEMA)
     seen = Observation("dedup")
     distinct = dedup_rows(staged.select(*STAGING_COLUMNS)).observe(seen, F.count(F.lit(1)).alias("n_distinct"))
     rows = add_word_count(stamp_load_time(drop_incomplete(distinct), load_ts)).select(*LOADED_COLUMNS)
@@ -164,9 +164,9 @@ def load_run_history(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_
     start_rows = read_table(spark, tables_dir, "article_warehouse").select(*WAREHOUSE_COLUMNS)
     start_rows = start_rows.withColumn("n_words", F.lit(None).cast("int"))
     root = root or workspace(spark, "load_run_history")
-    warehouse = lasting_table(spark, "history", root, start_rows.schema, ["batch_id"])
+    warehouse = batch_table(spark, "history", root, start_rows.schema)
     if spark.table(warehouse).isEmpty():
-        append_table(start_rows, warehouse)
+        replace_batches(start_rows, warehouse, start_rows)
 
     loaded, verdicts, batches = gate_runs(spark, pages, requests, root, load_ts)
     started = requests.groupBy("batch_id").agg(F.min("requested_at").alias("run_started"))
@@ -186,7 +186,7 @@ def direct_load(spark: SparkSession, tables_dir: str, root: str | None = None) -
     pages = read_table(spark, tables_dir, "response_pages")
     requests = read_table(spark, tables_dir, "news_requests")
     rows = flatten_for_direct_load(stage(pages, requests).counted)
-    warehouse = lasting_table(spark, "warehouse", root or workspace(spark, "direct_load"), rows.schema)
+    warehouse = lasting_table(spark, "direct_articles", root or workspace(spark, "direct_load"), rows.schema)
     append_table(rows, warehouse)
     return spark.table(warehouse)
 
@@ -195,13 +195,14 @@ def replace_batch_rows(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOA
     """Upsert by batch: cleaned staged rows replace every warehouse row of
     the same ``batch_id``.
 
-    The warehouse is kept partitioned by ``batch_id``, so the swap is a
+    The warehouse is kept partitioned by ``batch_id``, so the swap is one
     dynamic partition overwrite that touches only the batches present.  New
     rows get gap-free ids after the largest existing id.
     """
     staged = read_table(spark, tables_dir, "staged_articles")
     current = read_table(spark, tables_dir, "article_warehouse").select(*WAREHOUSE_COLUMNS)
-    warehouse = create_table(current, table_name("warehouse"), partition_by=["batch_id"])
+    warehouse = batch_table(spark, "warehouse", workspace(spark, "replace_batch_rows"), current.schema)
+    replace_batches(current, warehouse, current)
     upsert_batches(spark, staged, warehouse, load_ts)
     return spark.table(warehouse).select(*WAREHOUSE_COLUMNS)
 

@@ -39,7 +39,7 @@ from wirestage.plans.reference_sql import (
 )
 from wirestage.schemas import PAGE_KEY, REQUEST_KEY, STAGING_COLUMNS, STAGING_SCHEMA
 from wirestage.session import workspace
-from wirestage.sinks.tables import lasting_table, replace_batches, write_by_batch
+from wirestage.sinks.tables import batch_table, replace_batches, write_by_batch
 from wirestage.sources.tables import read_table
 
 
@@ -63,6 +63,13 @@ def decode(latest: DataFrame) -> DataFrame:
     return decoded.select(*PAGE_KEY, "fetched_at", "status", "error", "answer", reason.alias("reason"))
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read again."""
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def keep_latest(pages: DataFrame) -> DataFrame:
     """``decode`` of the latest landings, written once to the shared folder.
 
@@ -70,12 +77,6 @@ def keep_latest(pages: DataFrame) -> DataFrame:
     written first, so that Spark knows their size and broadcasts them only if
     they are small.
     """
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        path = workspace(df.sparkSession, name)
-        df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
-
     pages = pages.select(*PAGE_KEY, "fetched_at", "status", "body", "error")
     again = kept(pages.groupBy(*PAGE_KEY).count().where("count > 1").select(*PAGE_KEY), "repeated-pages")
     once = pages.join(again, PAGE_KEY, "left_anti")
@@ -123,7 +124,7 @@ def read_staging(spark: SparkSession, table: str) -> DataFrame:
 
 def new_staging_table(spark: SparkSession, root: str) -> str:
     """The staging table under ``root``, partitioned by ``batch_id``."""
-    return lasting_table(spark, "staging", root, STAGING_SCHEMA, ["batch_id"])
+    return batch_table(spark, "staging", root, STAGING_SCHEMA)
 
 
 def run_batches(st: Stage) -> DataFrame:

@@ -110,47 +110,46 @@ def replace_partitions(df: DataFrame, table: str) -> None:
     _overwrite(df, table, "dynamic")
 
 
-def clear_partitions(spark: SparkSession, table: str, column: str, values) -> None:
-    """Empty the given partitions of a table partitioned by ``column``.
+# Marks the row that stands for a covered batch, so that a batch without rows
+# is replaced by the same write as all others.
+_COVERED = "_covered"
+_IS_ROW = f"{_COVERED} IS NOT TRUE"
+
+
+def batch_table(spark: SparkSession, purpose: str, root: str, schema: T.StructType, column: str = "batch_id") -> str:
+    """A lasting table whose batches ``replace_batches`` can replace.
 
-    A static ``INSERT OVERWRITE`` of no rows: Spark removes the partition's
-    files itself.  Used when a rerun of a batch leaves it with no rows, which
-    a dynamic overwrite cannot express.
+    The name returned is that of a view, which leaves out the markers of
+    covered batches.
     """
-    others = [f for f in spark.table(table).schema.fields if f.name != column]
-    select_list = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in others)
-    for value in values:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = :value) SELECT {select_list} WHERE false",
-            args={"value": value},
-        )
+    marked = T.StructType([*schema.fields, T.StructField(_COVERED, T.BooleanType())])
+    stored = lasting_table(spark, purpose, root, marked, [column])
+    view = f"{stored}_view"
+    if not spark.catalog.tableExists(view):
+        columns = ", ".join(f"`{c}`" for c in schema.names)
+        spark.sql(f"CREATE VIEW {view} AS SELECT {columns} FROM {stored} WHERE {_IS_ROW}")
+    return view
+
+
+def _mark_batches(rows: DataFrame, batches: DataFrame, column: str) -> DataFrame:
+    """``rows`` and one marker for every batch, grouped by batch for the write.
+
+    A large batch is split over several tasks; small ones get one file each.
+    """
+    markers = batches.select(column).distinct().withColumn(_COVERED, F.lit(True))
+    marked = rows.withColumn(_COVERED, F.lit(False)).unionByName(markers, allowMissingColumns=True)
+    return marked.hint("rebalance", column)
 
 
 def replace_batches(rows: DataFrame, table: str, batches: DataFrame, column: str = "batch_id") -> None:
     """Make the rows of every batch in ``batches`` exactly ``rows``' rows.
 
-    Batches with rows are swapped by a dynamic partition overwrite.  Batches
-    that already had rows in the table but have none now (every request of a
-    rerun failed) are emptied by ``clear_partitions``.  The batch ids written
-    are observed during the write itself; only batch ids (at most one per
-    batch of the run), never rows, reach the driver.
+    ``table`` comes from ``batch_table``.  All batches are switched by one
+    dynamic partition overwrite, also those that have no rows any more.  A
+    null in ``batches`` names no batch.
     """
-    spark = rows.sparkSession
-    run_batches = batches.select(column).distinct()
-    existing = [
-        r[column]
-        for r in spark.table(table).select(column).distinct().join(run_batches, column, "left_semi").collect()
-    ]
-    seen = Observation("batches")
-    replace_partitions(rows.observe(seen, F.collect_set(column).alias("written")), table)
-    written = set(seen.get["written"] or [])
-    stale = [b for b in existing if b is not None and b not in written]
-    if stale:
-        clear_partitions(spark, table, column, stale)
-
-
-# Marks the row that stands for a covered batch in a report table.
-_COVERED = "_covered"
+    named = batches.where(F.col(column).isNotNull())
+    replace_partitions(_mark_batches(rows, named, column), table.removesuffix("_view"))
 
 
 def write_by_batch(df: DataFrame, path: str, batches: DataFrame, column: str = "batch_id") -> None:
@@ -160,15 +159,14 @@ def write_by_batch(df: DataFrame, path: str, batches: DataFrame, column: str = "
     gets one marker row, so that a batch without rows loses its old ones in
     the same write.  ``read_by_batch`` leaves the markers out.
     """
-    markers = batches.select(column).distinct().withColumn(_COVERED, F.lit(True))
-    marked = df.withColumn(_COVERED, F.lit(False)).unionByName(markers, allowMissingColumns=True)
+    marked = _mark_batches(df, batches, column)
     marked.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(column).parquet(path)
 
 
 def read_by_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report table with its declared types: run id ``007`` stays text."""
     marked = T.StructType([*schema.fields, T.StructField(_COVERED, T.BooleanType())])
-    return spark.read.schema(marked).parquet(path).where(~F.col(_COVERED)).select(*schema.names)
+    return spark.read.schema(marked).parquet(path).where(_IS_ROW).select(*schema.names)
 
 
 def swap_table(spark: SparkSession, table: str, successor: str) -> str:

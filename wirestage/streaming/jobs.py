@@ -10,7 +10,7 @@ from wirestage.operators.gate import staged_counts, volume_alerts, volume_gate
 from wirestage.operators.landing import latest_settings
 from wirestage.plans import DEFAULT_LOAD_TS
 from wirestage.plans.loading import new_warehouse_table, run_gated_load
-from wirestage.plans.staging import new_staging_table, read_staging, run_batches, stage, write_stage
+from wirestage.plans.staging import kept, new_staging_table, read_staging, run_batches, stage, write_stage
 from wirestage.schemas import LANDED_PAGE_SCHEMA, STAGING_SCHEMA, VERDICT_SCHEMA
 from wirestage.session import shared_root
 from wirestage.sinks.tables import read_by_batch, write_by_batch
@@ -24,15 +24,19 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
     return reader.parquet(landing_dir)
 
 
-def _landed_for(spark: SparkSession, landing_dir: str, batch_ids: list[str]) -> DataFrame:
-    """Everything landed so far for the given runs (partition-pruned read)."""
-    landed = spark.read.schema(LANDED_PAGE_SCHEMA).parquet(landing_dir)
-    return landed.where(F.col("batch_id").isin(batch_ids))
-
+def _of_touched_runs(spark: SparkSession, batch_df: DataFrame, landing_dir: str, requests: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """Everything landed so far, and the requests, of runs with new pages.
 
-def _touched(batch_df: DataFrame) -> list[str]:
-    """Run ids with new pages in a micro-batch: a handful of values, never rows."""
-    return [r["batch_id"] for r in batch_df.select("batch_id").distinct().collect()]
+    None if a micro-batch has no pages.  The first and last run id bound the
+    folders that are listed for reading; a join picks the runs among them.
+    """
+    runs = kept(batch_df.select("batch_id").where("batch_id IS NOT NULL").distinct(), "touched-runs")
+    first, last = runs.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first is None:
+        return None
+    landed = spark.read.schema(LANDED_PAGE_SCHEMA).parquet(landing_dir)
+    between = F.col("batch_id").between(first, last)
+    return tuple(df.where(between).join(runs, "batch_id", "left_semi") for df in (landed, requests))
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -62,11 +66,11 @@ def stream_staging(
     staging_table = staging_table or new_staging_table(spark, root)
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
-        ids = _touched(batch_df)
-        if not ids:
+        touched = _of_touched_runs(spark, batch_df, landing_dir, requests)
+        if touched is None:
             return
-        run_requests = requests.where(F.col("batch_id").isin(ids))
-        st = stage(_landed_for(spark, landing_dir, ids), run_requests, load_ts, keep=True)
+        landed, run_requests = touched
+        st = stage(landed, run_requests, load_ts, keep=True)
         write_stage(spark, st, root, staging_table)
 
     stream = read_landing_stream(spark, landing_dir, max_files_per_trigger)
@@ -96,13 +100,13 @@ def incremental_load(
     staging_table = staging_table or new_staging_table(spark, root)
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
-        ids = _touched(batch_df)
-        if not ids:
+        touched = _of_touched_runs(spark, batch_df, landing_dir, requests)
+        if touched is None:
             return
-        run_requests = requests.where(F.col("batch_id").isin(ids))
+        landed, run_requests = touched
         run_gated_load(
             spark,
-            _landed_for(spark, landing_dir, ids),
+            landed,
             run_requests,
             root,
             load_ts,
@@ -147,11 +151,11 @@ def stream_gate_verdicts(
     publish(volume_gate(nothing, latest_settings(silent)), silent)
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
-        ids = _touched(batch_df)
-        if not ids:
+        touched = _of_touched_runs(spark, batch_df, landing_dir, requests)
+        if touched is None:
             return
-        run_requests = requests.where(F.col("batch_id").isin(ids))
-        st = stage(_landed_for(spark, landing_dir, ids), run_requests)
+        landed, run_requests = touched
+        st = stage(landed, run_requests)
         verdicts = volume_gate(staged_counts(st.rows), st.settings)
         publish(verdicts, run_requests)
 
