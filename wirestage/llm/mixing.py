@@ -11,6 +11,8 @@ while the number of blocks of each source stays exact.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -191,14 +193,19 @@ def mix_sources(
     )
 
 
-def draw_documents(mixed: DataFrame, columns: list[str], shards: int = 16, seed: int = 0) -> DataFrame:
+def draw_documents(mixed: DataFrame, columns: list[str], shards: int = 16, seed: int = 0, task_words: int = 4_000_000) -> DataFrame:
     """The mix itself: ``columns`` of a document once for each time it is drawn.
 
-    Rows of a shard lie together, in random order.
+    Rows of a shard lie together, in random order.  A shard of more than
+    ``task_words`` words is dealt at random to several tasks in a row, so
+    that tasks stay the same size however large the mix is.
     """
-    copies = mixed.select(*columns, F.posexplode("shards").alias("copy", "mix_shard"))
+    words = mixed.select("source", "target").distinct().agg(F.sum("target")).first()[0] or 0
+    tasks = max(1, math.ceil(words / (shards * task_words)))
+    at_random = F.xxhash64(F.lit(seed), "doc_id", "copy")
     return (
-        copies.repartition(shards, "mix_shard")
-        .sortWithinPartitions("mix_shard", F.xxhash64(F.lit(seed), "doc_id", "copy"))
+        mixed.select(*columns, F.posexplode("shards").alias("copy", "mix_shard"))
+        .repartitionById(shards * tasks, (F.col("mix_shard") * tasks + F.pmod(at_random, F.lit(tasks))).cast("int"))
+        .sortWithinPartitions("mix_shard", at_random)
         .select(*columns)
     )
