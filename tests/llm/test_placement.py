@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from wirestage.llm.mixing import draw_documents, mix_sources
-from wirestage.llm.sharding import shard_records
+from wirestage.llm.sharding import shard_records, shuffle_records
 
 
 def test_shards_hold_every_row_once(odd_documents):
@@ -26,6 +26,13 @@ def test_sharding_mixes_the_order_and_repeats_by_seed(spark):
     assert order[0] == order[1] != order[2] and order[0] != sorted(order[0])
 
 
+def test_every_file_holds_one_bucket(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "doc_id")
+    shuffled = shuffle_records(rows, bucket_bytes=800)
+    assert shuffled.select("bucket").distinct().count() == 20
+    assert shuffled.groupBy(F.input_file_name()).agg(F.count_distinct("bucket").alias("n")).where("n > 1").count() == 0
+
+
 def test_empty_tables(no_documents):
     assert shard_records(no_documents, 3).count() == 0
     assert mix_sources(no_documents).count() == 0
@@ -69,3 +76,17 @@ def test_mix_of_odd_rows(odd_documents):
     drawn = draw_documents(mixed, odd_documents.columns, shards=3)
     assert drawn.columns == odd_documents.columns
     assert drawn.count() == mixed.agg(F.sum(F.size("shards"))).first()[0]
+
+
+def test_large_mix_shards_take_several_tasks(spark):
+    documents = spark.range(2000).selectExpr("id AS doc_id", "repeat('w ', 10) AS text", "'a' AS source")
+    mixed = mix_sources(documents, shards=2)
+    drawn = draw_documents(mixed, documents.columns, shards=2, task_words=5000)
+    tasks = drawn.groupBy(F.spark_partition_id().alias("task"), "doc_id").count().collect()
+    shards_of = {r.doc_id: set(r.shards) for r in mixed.collect()}
+    assert sum(r["count"] for r in tasks) == 3000
+    per_task = Counter()
+    for r in tasks:
+        assert r.task // 3 in shards_of[r.doc_id]
+        per_task[r.task] += r["count"]
+    assert set(per_task) == set(range(6)) and max(per_task.values()) < 700

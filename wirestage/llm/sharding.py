@@ -31,15 +31,16 @@ def shuffle_records(records: DataFrame, seed: int = 0, bucket_bytes: int = 16 <<
     The bucket is a hash of the seed and the record's number in the scan, not
     of its content, so repeated rows spread as evenly as distinct ones.
     ``records`` should be a scan of stored files, whose rows keep their order
-    when a task runs again.  A bucket's size is ``bucket_bytes`` give or take
-    a few records; a single longer record makes its bucket that much larger.
+    when a task runs again.  Each task holds one bucket, whose size is
+    ``bucket_bytes`` give or take a few records; a single longer record makes
+    its bucket that much larger.
     """
     total = records.agg(F.sum(record_bytes(records))).first()[0] or 0
     buckets = max(1, math.ceil(total / bucket_bytes))
     scattered = (
         records.select(F.struct(*records.columns).alias("record"), F.monotonically_increasing_id().alias("number"))
-        .withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "number"), F.lit(buckets)))
-        .repartition(buckets, "bucket")
+        .withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "number"), F.lit(buckets)).cast("int"))
+        .repartitionById(buckets, F.col("bucket"))
         .sortWithinPartitions("bucket", "number")
     )
     shuffled = (
