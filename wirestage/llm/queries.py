@@ -49,9 +49,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resemblance_to_good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document's wording resembles that of documents labelled as good."""
     documents = table(spark, tables_dir, "documents")
-    good = table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("target"))
-    models = scoring.train_models(documents.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left"))
-    return scoring.score_documents(documents, models)
+    good = table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
+    return scoring.score_documents(documents.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left"))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
