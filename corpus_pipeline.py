@@ -26,13 +26,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the lowest id of each group of near duplicates.
+    """One row of each group of near duplicates: that with the lowest id, if any has one.
 
-    Rows that repeat its ``doc_id`` stay with it.
+    Rows are told apart by ``doc_id`` and text, as ids may be null or repeated.
     """
-    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    surplus = written(groups.where("doc_id != component_id OR doc_id IS NULL AND component_id IS NOT NULL").select("doc_id").distinct(), "surplus-documents")
-    return docs.join(broadcast_if_small(surplus.withColumnRenamed("doc_id", "surplus_id")), F.col("doc_id").eqNullSafe(F.col("surplus_id")), "left_anti")
+    groups = written(near_duplicates.near_duplicate_groups(docs, shingle_words=3, max_bits=2), "near-duplicate-groups")
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    firsts = groups.groupBy("component").agg(F.min(row).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    grouped = groups.join(broadcast_if_small(written(firsts, "first-documents")), "component")
+    found = grouped.groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
+    found = found.agg(F.max(row.eqNullSafe(F.col("first"))).alias("stays"), F.count("*").alias("n")).where("NOT stays OR n > 1")
+    found = written(found.drop("n"), "surplus-documents")
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("found_hash"))
+    single = docs.join(broadcast_if_small(found), same, "left_anti")
+    repeated = found.where("stays")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(broadcast_if_small(repeated), same).dropDuplicates(["found_id", "found_hash"]).select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from wirestage.llm import decontamination, near_duplicates
 
 
@@ -41,6 +42,16 @@ def test_groups_of_odd_rows(odd_documents, no_documents):
     assert near_duplicates.near_duplicate_groups(no_documents).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcde")
+    # Ids are null or repeated on purpose.
+    rows = [(1, a), (None, a), (None, b), (None, c), (None, c.upper()), (2, d), (2, d), (2, d.upper()), (3, a), (3, e), (None, None), (None, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
+    assert sorted((r.text or "").lower() for r in kept) == ["", a, b, c, d, e]
+    assert {r.text.lower(): r.doc_id for r in kept if r.text} == {a: 1, b: None, c: None, d: 2, e: 3}
+
+
 def test_passages_equal_brute_force(spark, odd_documents, no_documents):
     items = [(1, "Alpha beta gamma delta " * 4), (2, "quiet town"), (3, None), (3, ""), (4, "the river and the stone of a quiet town in winter with lamps along")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -43,15 +43,16 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprint_documents(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint``, as a signed long, of every row."""
+    """``doc_id``, ``text_hash`` and ``fingerprint``, as signed longs, of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             prints = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column("text")), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(prints.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "fingerprint"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint long")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, f"doc_id {kind}, text_hash long, fingerprint long")
 
 
 def distances(prints: np.ndarray, point: np.uint64) -> np.ndarray:
@@ -199,11 +200,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
+    """``doc_id``, ``text_hash``, ``fingerprint``, ``component`` and ``component_id`` of every document.
 
     Documents belong together if fingerprints that differ by ``max_bits`` or
-    fewer lead from one to the other; ``component_id`` is the lowest
-    ``doc_id`` of such a group.  Null and empty texts have fingerprint 0 and
+    fewer lead from one to the other; ``component`` is the lowest
+    fingerprint of such a group and ``component_id`` its lowest ``doc_id``.  Null and empty texts have fingerprint 0 and
     are linked like any other.  Rows that repeat a ``doc_id`` stay.  An empty
     table gives an empty result.
     """
@@ -212,5 +213,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
     components = connected_components(link_fingerprints(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     labelled = written(prints.join(components, "fingerprint", "left"), "fingerprint-components")
     lowest = written(labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("lowest_id")), "lowest-ids")
-    groups = labelled.join(broadcast_if_small(lowest), "component", "left").select("fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id"))
-    return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = labelled.join(broadcast_if_small(lowest), "component", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), F.coalesce("lowest_id", "first_id").alias("component_id")
+    )
+    return hashed.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
