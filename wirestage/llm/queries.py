@@ -6,10 +6,12 @@ production parameters and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirestage.llm import decontamination, language, mixing, near_duplicates, quality, rules, scoring, secret_scan, sharding
+from wirestage.llm import alignment, decontamination, language, mixing, near_duplicates, quality, rules, scoring, secret_scan, sharding
 from wirestage.llm.storage import broadcast_if_small
 
 KEEP_SCORE = 0.7
@@ -124,3 +126,16 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates it belongs to."""
     groups = near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers stand for each other in every document.
+
+    The tokenizers' files lie in ``tokenizers_dir``, by default the folder that
+    the environment variable ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_texts(table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    documents, _ = alignment.score_alignments(aligned.withColumn("groups_sha256", F.when(F.col("a").isNull(), digest)).drop("groups"))
+    return documents.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
