@@ -13,10 +13,11 @@ back to the documents.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,33 +29,48 @@ from wirestage.llm.storage import broadcast_if_small, written
 from wirestage.llm.words import pieces
 
 BLOCK = 64
+# Text that a task aligns at once: the more, the fewer of its words are new.
+TASK_BYTES = 8 << 20
+# How byte-level tokenizers cut texts before they merge bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Where no token has a space after another character, both tokenizers always cut here.
-BEFORE_SPACE = re.compile(r"(?<=[!-~¡-ɏ])(?= )")
+SEPARABLE = re.compile("[!-~¡-ɏ]")
+SPACE_ELSEWHERE = re.compile("[^!-~¡-ɏ] ")
+BEFORE_SPACE = re.compile("(?<=[!-~¡-ɏ]) ")
 DOCUMENT = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups"]
 PAIR = ["a", "b", "held", "planes"]
 
 
 @cache
 def load_tokenizers(byte_tokenizer: bytes, piece_tokenizer: bytes) -> tuple:
-    """Both tokenizers, from their files' content, and the bytes of all their tokens."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    """Both tokenizers, from their files' content, and the bytes of all their tokens.
+
+    The last item tells whether some token has a space after another
+    character, so that texts can't be cut before spaces.
+    """
     from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
-    from tokenizers.pre_tokenizers import ByteLevel
+    from tiktoken import Encoding
 
-    first = Tokenizer.from_buffer(byte_tokenizer)
-    first.encode_special_tokens = True
+    model = json.loads(byte_tokenizer)["model"]
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the byte-level tokenizer must number its tokens in the order of their merges")
     # Byte-level tokens write each byte as one character: printable ones as themselves, all others from U+0100 on.
-    plain = [b for b in range(256) if chr(b) in ByteLevel.alphabet()]
+    plain = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
     signs = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    first_bytes = {i: bytes(signs.get(c, 0) for c in token) for token, i in first.get_vocab(with_added_tokens=False).items()}
+    usual = set(merged)
+    ranks = {bytes(signs[c] for c in token): i for token, i in model["vocab"].items() if len(token) == 1 or i in usual}
+    first = Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+    first_bytes = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        first_bytes[i] = token
     second = SentencePieceProcessor(model_proto=piece_tokenizer)
     second_bytes = [
         bytes([int(second.id_to_piece(i)[3:5], 16)]) if second.is_byte(i) else second.id_to_piece(i).replace("▁", " ").encode()
         for i in range(second.get_piece_size())
     ]
-    whole = any(b" " in token.lstrip(b" ") for token in (*first_bytes.values(), *second_bytes))
-    return first, [first_bytes.get(i, b"") for i in range(max(first_bytes) + 1)], second, second_bytes, whole
+    whole = any(b" " in token.lstrip(b" ") for token in (*first_bytes, *second_bytes))
+    return first, first_bytes, second, second_bytes, whole
 
 
 def ragged(firsts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,31 +82,61 @@ def ragged(firsts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def total(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order and the sum of each one's counts."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
     return keys[firsts], np.add.reduceat(counts[order], firsts) if len(keys) else counts
 
 
+def cut_text(text: str) -> list[str]:
+    """A text's pieces that no token joins, each without the space before it."""
+    return BEFORE_SPACE.split(text) if text[0] == " " or SPACE_ELSEWHERE.search(text) else text.split(" ")
+
+
+def tokenize(chunks: list[str], tokenizers: tuple) -> tuple[list[np.ndarray], np.ndarray]:
+    """Tokens of both tokenizers for all chunks in a row, and which chunks both keep as they are; the others have none.
+
+    Chunks that nothing joins are tokenized a thousand at a time, as one text.
+    """
+    first, first_bytes, second, second_bytes, _ = tokenizers
+
+    def encode(texts: list[str]) -> Iterator[tuple]:
+        spaced = [" " + text for text in texts]
+        for text, a, b in zip(spaced, map(first.encode_ordinary, spaced), second.encode(texts, num_threads=1)):
+            yield a, b, b"".join(map(first_bytes.__getitem__, a)) == b"".join(map(second_bytes.__getitem__, b)) == text.encode()
+
+    bounds = [0]
+    for i, chunk in enumerate(chunks, 1):
+        if i - bounds[-1] == 1000 or not SEPARABLE.match(chunk[-1:]):
+            bounds.append(i)
+    if bounds[-1] < len(chunks):
+        bounds.append(len(chunks))
+    good = np.ones(len(chunks), bool)
+    found: tuple[list, list] = [], []
+    for (start, end), (a, b, same) in zip(pairwise(bounds), encode([" ".join(chunks[i:j]) for i, j in pairwise(bounds)])):
+        if not same:
+            alone = list(encode(chunks[start:end]))
+            good[start:end] = [fine for _, _, fine in alone]
+            a, b = ([t for part in alone if part[2] for t in part[side]] for side in range(2))
+        found[0].append(np.array(a, np.int64))
+        found[1].append(np.array(b, np.int64))
+    return [np.concatenate(side or [np.zeros(0, np.int64)]) for side in found], good
+
+
 class Chunks:
     """Distinct pieces of text, each tokenized and aligned once.
 
-    ``pairs`` holds ``a << 32 | b`` for each pair that a chunk links, and
-    ``times`` how often, from ``firsts`` of the chunk to that of the next.
+    ``pairs`` holds the different linked pairs as ``a << 32 | b``.  From
+    ``firsts`` of a chunk to that of the next, ``linked`` numbers those of the
+    chunk and ``times`` tells how often it has them.
     """
 
     def __init__(self, chunks: list[str], tokenizers: tuple):
-        first, first_bytes, second, second_bytes, _ = tokenizers
-        ids = [e.ids for e in first.encode_batch(chunks, add_special_tokens=False)], second.encode([c[1:] for c in chunks], num_threads=1)
-        self.good = np.array([
-            b"".join(map(first_bytes.__getitem__, a)) == b"".join(map(second_bytes.__getitem__, b)) == chunk.encode()
-            for a, b, chunk in zip(*ids, chunks)
-        ], bool)
-        ids = [[tokens if good else [] for tokens, good in zip(side, self.good)] for side in ids]
-        self.sizes = [np.fromiter(map(len, side), np.int64, len(side)) for side in ids]
-        tokens = [np.fromiter((t for tokens in side for t in tokens), np.int64, n.sum()) for side, n in zip(ids, self.sizes)]
-        widths = [np.fromiter(map(len, table), np.int64, len(table)) for table in (first_bytes, second_bytes)]
+        tokens, self.good = tokenize(chunks, tokenizers)
+        widths = [np.fromiter(map(len, table), np.int64, len(table)) for table in (tokenizers[1], tokenizers[3])]
         ends = [np.cumsum(w[t]) for w, t in zip(widths, tokens)]
+        lasts = np.cumsum([len(c.encode()) + 1 if good else 0 for c, good in zip(chunks, self.good.tolist())])
+        self.sizes = [np.diff(np.searchsorted(e, np.append(0, lasts), "right")) for e in ends]
         cuts = np.intersect1d(*ends, assume_unique=True)
         groups = [np.searchsorted(cuts, e) for e in ends]
         of_chunk = np.zeros(len(cuts), np.int64)
@@ -100,7 +146,7 @@ class Chunks:
         (left, n_left), (right, n_right) = (total(g << 32 | t, np.ones(len(t), np.int64)) for g, t in zip(groups, tokens))
         bounds = np.searchsorted(right >> 32, np.arange(len(cuts) + 1))
         places, owners = ragged(bounds, left >> 32)
-        self.pairs = (left[owners] & 0xFFFFFFFF) << 32 | right[places] & 0xFFFFFFFF
+        self.pairs, self.linked = np.unique((left[owners] & 0xFFFFFFFF) << 32 | right[places] & 0xFFFFFFFF, return_inverse=True)
         self.times = n_left[owners] * n_right[places]
         chunk_of_pair = of_chunk[left[owners] >> 32]
         self.firsts = np.searchsorted(chunk_of_pair, np.arange(len(chunks) + 1))
@@ -122,12 +168,11 @@ class Chunks:
 
 def bitmaps(chunks: Chunks, numbers: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
     """The ``PAIR`` columns of a block whose document ``owners[i]`` has chunk ``numbers[i]``."""
-    seen, times = total(numbers * BLOCK + owners, np.ones(len(numbers), np.int64))
-    places, at = ragged(chunks.firsts, seen // BLOCK)
-    # Pairs are numbered first, so that pair and document fit in one integer.
-    different, number = np.unique(chunks.pairs[places], return_inverse=True)
-    keys, times = total(number * BLOCK + seen[at] % BLOCK, chunks.times[places] * times[at])
-    firsts = np.searchsorted(keys // BLOCK, np.arange(len(different)))
+    places, at = ragged(chunks.firsts, numbers)
+    keys, times = total(chunks.linked[places] * BLOCK + owners[at], chunks.times[places])
+    numbers = keys // BLOCK
+    firsts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1])[: len(keys)])
+    different = chunks.pairs[numbers[firsts]]
     bits = np.uint64(1) << (keys % BLOCK).astype(np.uint64)
     depth = int(times.max(initial=0)).bit_length()
     planes = np.zeros((len(different), depth), np.uint64)
@@ -148,7 +193,7 @@ def align_texts(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str)
     ``piece_tokenizer`` that of a SentencePiece model; both see a space before
     the text.  Document rows have a null ``a``, and ``groups`` as token ids:
     ``a1,a2|b1;a3|b2,b3``.  Null and empty texts, and those whose characters a
-    tokenizer changes, have no tokens.  A task holds about 2 MB of texts, and a
+    tokenizer changes, have no tokens.  A task holds about 8 MB of texts, and a
     longer text whole with some hundred bytes a token.
     """
     with open(byte_tokenizer, "rb") as one, open(piece_tokenizer, "rb") as other:
@@ -157,10 +202,10 @@ def align_texts(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = load_tokenizers(*files)
         block = TaskContext.get().partitionId() << 32
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", TASK_BYTES):
             known: dict[str, int] = {}
             texts = piece.column("text").to_pylist()
-            parts = ([] if not text else [" " + text] if tokenizers[-1] else BEFORE_SPACE.split(" " + text) for text in texts)
+            parts = ([] if not text else [text] if tokenizers[-1] else cut_text(text) for text in texts)
             cut = [[known.setdefault(chunk, len(known)) for chunk in chunks] for chunks in parts]
             chunks = Chunks(list(known), tokenizers)
             good = [chunks.good[numbers].all() for numbers in cut]
