@@ -3,7 +3,9 @@
 One bigram model is trained on target documents, one on all others.  Both use
 the same vocabulary, smoothing and amount of text (the background's counts
 are scaled to the target's), so a difference in loss per word comes from the
-wording alone: the lower it is, the more a document resembles the target.
+wording alone: the lower it is, the more a document resembles the target.  A document that a
+model was trained on is scored without its own words and pairs in that model;
+otherwise it would resemble its own side whatever it says.
 
 Every word and word pair counts, however rare, so the models grow with the
 corpus and no machine holds them whole.  Documents are packed into blocks.  A
@@ -70,6 +72,12 @@ def find_grams(texts: pa.Array) -> Grams:
     return Grams(found.firsts, words, follows, pairs, len(hashes), keys, np.argsort(keys))
 
 
+def repeats(texts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """For each item how often its text has its number."""
+    _, which, counts = np.unique(texts * (int(numbers.max(initial=0)) + 1) + numbers, return_inverse=True, return_counts=True)
+    return counts[which]
+
+
 def to_planes(numbers: np.ndarray) -> bytes:
     """The lowest bytes of all numbers, then the next ones: the high bytes of small numbers become runs of zeros, which shuffles compress."""
     return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
@@ -168,7 +176,7 @@ def score_documents(documents: DataFrame, models: DataFrame | None = None) -> Da
     """``doc_id``, ``n_words``, both mean losses per word and their ``difference``.
 
     Without ``models``, these are trained on the documents themselves, by
-    their ``target``.  Losses are in nats.  Texts without words, null ones
+    their ``target``, and each is scored by what all others have.  Losses are in nats.  Texts without words, null ones
     too, have no losses: these columns are null.
     """
     if models is None:
@@ -187,16 +195,21 @@ def score_documents(documents: DataFrame, models: DataFrame | None = None) -> Da
         answers = answers.sort_by("part")
         count = np.diff(grams.firsts)
         ends = np.flatnonzero(grams.follows)
+        texts = np.repeat(np.arange(len(count)), count)
+        own_words, own_pairs = repeats(texts, grams.words), repeats(texts[ends], grams.pairs)
+        trained = [None if t is None else int(not t) for t in packed.column("target").to_pylist()]
         losses = []
-        for name, scale, size in zip(("target", "background"), scales, (ours, others)):
-            seen = np.empty(len(grams.keys))
-            seen[grams.order] = joined([from_planes(x.as_py(), np.int64) for x in answers.column(name)], np.int64) * scale
-            of_words, of_pairs = seen[: grams.vocabulary], seen[grams.vocabulary :]
+        for model, (name, scale, size) in enumerate(zip(("target", "background"), scales, (ours, others))):
+            seen = np.empty(len(grams.keys), np.int64)
+            seen[grams.order] = joined([from_planes(x.as_py(), np.int64) for x in answers.column(name)], np.int64)
+            mine = np.array([t == model for t in trained], np.int64)
+            of_words = (seen[grams.words] - own_words * mine[texts]) * scale
+            of_pairs = (seen[grams.vocabulary :][grams.pairs] - own_pairs * mine[texts[ends]]) * scale
             # One more word stands for all that no document has.
-            chances = (of_words + 1) / (size * scale + vocabulary + 1)
-            loss = -np.log(chances)[grams.words]
-            loss[ends] -= np.log(BACK_OFF / (of_words + BACK_OFF))[grams.words[ends - 1]]
-            loss[ends] -= np.log1p(of_pairs[grams.pairs] / (BACK_OFF * chances[grams.words[ends]]))
+            chances = (of_words + 1) / ((size - count * mine) * scale + vocabulary + 1)[texts]
+            loss = -np.log(chances)
+            loss[ends] -= np.log(BACK_OFF / (of_words + BACK_OFF))[ends - 1]
+            loss[ends] -= np.log1p(of_pairs / (BACK_OFF * chances[ends]))
             losses.append(np.diff(np.append(0, np.cumsum(loss))[grams.firsts]) / np.maximum(count, 1))
         columns = [pa.array(values, pa.float64(), mask=count == 0) for values in (*losses, losses[0] - losses[1])]
         return pa.table([packed.column("doc_id"), pa.array(count.astype(np.int64)), *columns], ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
