@@ -7,7 +7,7 @@ from tests.pages import body, page_row, pages_df
 from wirestage.functions.time import parse_published
 from wirestage.plans.loading import clean_and_load, load_run_history, load_with_record_ids, run_gated_load
 from wirestage.schemas import VERDICT_SCHEMA
-from wirestage.sinks.tables import read_by_batch, write_by_batch
+from wirestage.sinks.batches import read_by_batch, write_by_batch
 from wirestage.sources.responses import parse_responses
 from wirestage.streaming import jobs
 

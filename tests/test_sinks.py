@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wirestage.schemas import STAGING_COLUMNS, STAGING_SCHEMA
-from wirestage.sinks import tables as sinks
+from wirestage.sinks import batches, tables as sinks
 
 UTC = dt.timezone.utc
 
@@ -48,23 +48,23 @@ def test_refresh_reports_count(spark):
 
 
 def test_replace_batches_rerun_and_emptied_batch(spark, scratch):
-    name = sinks.batch_table(spark, "t", scratch, STAGING_SCHEMA)
+    name = batches.batch_table(spark, "t", scratch, STAGING_SCHEMA)
     run = spark.createDataFrame([("b1",), ("b2",)], "batch_id string")
     first = staging_rows(spark, "b1", 3).unionByName(staging_rows(spark, "b2", 2))
-    sinks.replace_batches(first, name, run)
-    sinks.replace_batches(first, name, run)
+    batches.replace_batches(first, name, run)
+    batches.replace_batches(first, name, run)
     assert spark.table(name).count() == 5
     # rerun of b1 only: b1 now has no rows and is emptied, b2 stays
-    sinks.replace_batches(staging_rows(spark, "b1", 0), name, run.where("batch_id = 'b1'"))
+    batches.replace_batches(staging_rows(spark, "b1", 0), name, run.where("batch_id = 'b1'"))
     assert {r["batch_id"]: r["n"] for r in spark.table(name).groupBy("batch_id").agg(F.count("*").alias("n")).collect()} == {"b2": 2}
 
 
 def test_rows_are_grouped_by_batch_before_the_write(spark, scratch):
-    name = sinks.batch_table(spark, "t", scratch, STAGING_SCHEMA)
+    name = batches.batch_table(spark, "t", scratch, STAGING_SCHEMA)
     rows = staging_rows(spark, "b", 400).withColumn("batch_id", F.concat(F.lit("b"), F.substring("title", -1, 1))).repartition(8)
-    sinks.replace_batches(rows, name, rows)
-    files = glob.glob(f"{scratch}/t/batch_id=*/*.parquet")
-    assert spark.table(name).count() == 400 and len(files) == 10
+    batches.replace_batches(rows, name, rows)
+    held = [set(spark.read.parquet(f).select("batch_id").toPandas()["batch_id"]) for f in glob.glob(f"{scratch}/t/rows/written=*/*.parquet")]
+    assert spark.table(name).count() == 400 and sum(map(len, held)) == 10
     assert set(spark.table(name).columns) == set(STAGING_COLUMNS)
 
 

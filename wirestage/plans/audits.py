@@ -22,7 +22,7 @@ from wirestage.plans.reference_sql import (
 )
 from wirestage.schemas import PAGE_KEY, REQUEST_KEY, STAGING_COLUMNS
 from wirestage.session import workspace
-from wirestage.sinks.tables import read_by_batch, write_by_batch
+from wirestage.sinks.batches import read_by_batch, write_by_batch
 from wirestage.sources import responses
 from wirestage.sources.tables import read_table
 

@@ -18,6 +18,7 @@ from wirestage.plans import DEFAULT_LOAD_TS
 from wirestage.plans.reference_sql import CLEANED_CTE, PUBLISHED, STAGE_CTES, STAGING_COLS, VERDICT_CTES
 from wirestage.plans.staging import read_staging, run_batches, stage, write_stage
 from wirestage.schemas import (
+    COUNT_SCHEMA,
     LOADED_COLUMNS,
     LOADED_SCHEMA,
     REQUEST_KEY,
@@ -27,16 +28,8 @@ from wirestage.schemas import (
     WAREHOUSE_WIDTHS,
 )
 from wirestage.session import workspace
-from wirestage.sinks.tables import (
-    append_table,
-    batch_table,
-    create_empty_table,
-    lasting_table,
-    read_by_batch,
-    replace_batches,
-    table_name,
-    write_by_batch,
-)
+from wirestage.sinks.batches import batch_table, read_by_batch, replace_batches, write_by_batch
+from wirestage.sinks.tables import append_table, create_empty_table, lasting_table, table_name
 from wirestage.sources.tables import read_table, scan_table
 
 
@@ -55,7 +48,7 @@ def clean(staged: DataFrame, load_ts=DEFAULT_LOAD_TS, enrich: bool = True) -> Da
 
 def new_warehouse_table(spark: SparkSession, root: str) -> str:
     """The final-generation warehouse table under ``root`` (staging columns
-    plus ``n_words``), partitioned by ``batch_id`` so a batch can be replaced."""
+    plus ``n_words``), whose batches can be replaced."""
     return batch_table(spark, "warehouse", root, LOADED_SCHEMA)
 
 
@@ -144,7 +137,7 @@ def gate_runs(
     written = write_stage(spark, st, root, staging_table)
     batches = run_batches(st)
     staged = read_staging(spark, written["staging"]).join(batches, "batch_id", "left_semi")
-    verdicts = volume_gate(staged_counts(staged), st.settings)
+    verdicts = volume_gate(read_by_batch(spark, written["counts"], COUNT_SCHEMA), st.settings)
     write_by_batch(verdicts, f"{root}/verdicts", batches)
     verdicts = read_by_batch(spark, f"{root}/verdicts", verdicts.schema).join(batches, "batch_id", "left_semi")
     write_by_batch(volume_alerts(verdicts, load_ts), f"{root}/alerts", batches)
@@ -195,9 +188,8 @@ def replace_batch_rows(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOA
     """Upsert by batch: cleaned staged rows replace every warehouse row of
     the same ``batch_id``.
 
-    The warehouse is kept partitioned by ``batch_id``, so the swap is one
-    dynamic partition overwrite that touches only the batches present.  New
-    rows get gap-free ids after the largest existing id.
+    All batches are switched at once, and only those present.  New rows get
+    gap-free ids after the largest existing id.
     """
     staged = read_table(spark, tables_dir, "staged_articles")
     current = read_table(spark, tables_dir, "article_warehouse").select(*WAREHOUSE_COLUMNS)

@@ -39,7 +39,7 @@ from wirestage.plans.reference_sql import (
 )
 from wirestage.schemas import PAGE_KEY, REQUEST_KEY, STAGING_COLUMNS, STAGING_SCHEMA
 from wirestage.session import workspace
-from wirestage.sinks.tables import batch_table, replace_batches, write_by_batch
+from wirestage.sinks.batches import batch_table, replace_batches, write_by_batch
 from wirestage.sources.tables import read_table
 
 
@@ -123,7 +123,7 @@ def read_staging(spark: SparkSession, table: str) -> DataFrame:
 
 
 def new_staging_table(spark: SparkSession, root: str) -> str:
-    """The staging table under ``root``, partitioned by ``batch_id``."""
+    """The staging table under ``root``, whose batches can be replaced."""
     return batch_table(spark, "staging", root, STAGING_SCHEMA)
 
 

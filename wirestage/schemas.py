@@ -123,6 +123,8 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+COUNT_SCHEMA = T.StructType([*(T.StructField(c, T.StringType()) for c in REQUEST_KEY), T.StructField("n_rows", T.LongType())])
+
 VERDICT_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType()),

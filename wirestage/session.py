@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +54,41 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+class _Open(threading.local):
+    """Folders made since each open ``temporary_tables`` block of a thread began."""
+
+    def __init__(self):
+        self.blocks: list[list[str]] = []
+
+
+_open = _Open()
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder for the tables one job run writes."""
-    return f"{shared_root(spark)}/wirestage/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/wirestage/{name}-{uuid.uuid4().hex[:12]}"
+    for made in _open.blocks:
+        made.append(path)
+    return path
+
+
+def delete_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders that the caller made itself."""
+    for path in paths:
+        where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete every ``workspace`` made inside the block when it ends.
+
+    For steps that repeat, like micro-batches, whose results lie elsewhere.
+    """
+    made: list[str] = []
+    _open.blocks.append(made)
+    try:
+        yield
+    finally:
+        _open.blocks.pop()
+        delete_folders(spark, made)

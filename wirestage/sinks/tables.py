@@ -110,65 +110,6 @@ def replace_partitions(df: DataFrame, table: str) -> None:
     _overwrite(df, table, "dynamic")
 
 
-# Marks the row that stands for a covered batch, so that a batch without rows
-# is replaced by the same write as all others.
-_COVERED = "_covered"
-_IS_ROW = f"{_COVERED} IS NOT TRUE"
-
-
-def batch_table(spark: SparkSession, purpose: str, root: str, schema: T.StructType, column: str = "batch_id") -> str:
-    """A lasting table whose batches ``replace_batches`` can replace.
-
-    The name returned is that of a view, which leaves out the markers of
-    covered batches.
-    """
-    marked = T.StructType([*schema.fields, T.StructField(_COVERED, T.BooleanType())])
-    stored = lasting_table(spark, purpose, root, marked, [column])
-    view = f"{stored}_view"
-    if not spark.catalog.tableExists(view):
-        columns = ", ".join(f"`{c}`" for c in schema.names)
-        spark.sql(f"CREATE VIEW {view} AS SELECT {columns} FROM {stored} WHERE {_IS_ROW}")
-    return view
-
-
-def _mark_batches(rows: DataFrame, batches: DataFrame, column: str) -> DataFrame:
-    """``rows`` and one marker for every batch, grouped by batch for the write.
-
-    A large batch is split over several tasks; small ones get one file each.
-    """
-    markers = batches.select(column).distinct().withColumn(_COVERED, F.lit(True))
-    marked = rows.withColumn(_COVERED, F.lit(False)).unionByName(markers, allowMissingColumns=True)
-    return marked.hint("rebalance", column)
-
-
-def replace_batches(rows: DataFrame, table: str, batches: DataFrame, column: str = "batch_id") -> None:
-    """Make the rows of every batch in ``batches`` exactly ``rows``' rows.
-
-    ``table`` comes from ``batch_table``.  All batches are switched by one
-    dynamic partition overwrite, also those that have no rows any more.  A
-    null in ``batches`` names no batch.
-    """
-    named = batches.where(F.col(column).isNotNull())
-    replace_partitions(_mark_batches(rows, named, column), table.removesuffix("_view"))
-
-
-def write_by_batch(df: DataFrame, path: str, batches: DataFrame, column: str = "batch_id") -> None:
-    """Make the report rows of every batch in ``batches`` exactly ``df``'s rows.
-
-    Only the partitions of these batches are overwritten.  Each batch also
-    gets one marker row, so that a batch without rows loses its old ones in
-    the same write.  ``read_by_batch`` leaves the markers out.
-    """
-    marked = _mark_batches(df, batches, column)
-    marked.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(column).parquet(path)
-
-
-def read_by_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report table with its declared types: run id ``007`` stays text."""
-    marked = T.StructType([*schema.fields, T.StructField(_COVERED, T.BooleanType())])
-    return spark.read.schema(marked).parquet(path).where(_IS_ROW).select(*schema.names)
-
-
 def swap_table(spark: SparkSession, table: str, successor: str) -> str:
     """Give ``successor`` the name of ``table``; return the old table's new name."""
     before = table_name("before")

@@ -12,8 +12,8 @@ from wirestage.plans import DEFAULT_LOAD_TS
 from wirestage.plans.loading import new_warehouse_table, run_gated_load
 from wirestage.plans.staging import kept, new_staging_table, read_staging, run_batches, stage, write_stage
 from wirestage.schemas import LANDED_PAGE_SCHEMA, STAGING_SCHEMA, VERDICT_SCHEMA
-from wirestage.session import shared_root
-from wirestage.sinks.tables import read_by_batch, write_by_batch
+from wirestage.session import shared_root, temporary_tables
+from wirestage.sinks.batches import drop_replaced, read_by_batch, write_by_batch
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,8 +39,20 @@ def _of_touched_runs(spark: SparkSession, batch_df: DataFrame, landing_dir: str,
     return tuple(df.where(between).join(runs, "batch_id", "left_semi") for df in (landed, requests))
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, handler, root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream whose micro-batches leave nothing behind but the tables under ``root``.
+
+    What a micro-batch replaced there stays until the next one, for readers
+    that have just begun.
+    """
+
+    def handle(batch_df: DataFrame, epoch_id: int) -> None:
+        spark = batch_df.sparkSession
+        with temporary_tables(spark):
+            handler(batch_df, epoch_id)
+        drop_replaced(spark, root)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -74,7 +86,7 @@ def stream_staging(
         write_stage(spark, st, root, staging_table)
 
     stream = read_landing_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(stream, handle, checkpoint, available_now), staging_table
+    return _start(stream, handle, root, checkpoint, available_now), staging_table
 
 
 def incremental_load(
@@ -115,7 +127,7 @@ def incremental_load(
         )
 
     stream = read_landing_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(stream, handle, checkpoint, available_now), warehouse_table
+    return _start(stream, handle, root, checkpoint, available_now), warehouse_table
 
 
 def stream_gate_verdicts(
@@ -160,7 +172,7 @@ def stream_gate_verdicts(
         publish(verdicts, run_requests)
 
     stream = read_landing_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(stream, handle, checkpoint, available_now), verdict_path
+    return _start(stream, handle, root, checkpoint, available_now), verdict_path
 
 
 def read_verdicts(spark: SparkSession, verdict_path: str) -> DataFrame:
