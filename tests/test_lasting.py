@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.pages import body, page_row, pages_df
 from wirestage.functions.time import parse_published
 from wirestage.plans.loading import clean_and_load, load_run_history, load_with_record_ids, run_gated_load
+from wirestage.plans.staging import decode
 from wirestage.schemas import VERDICT_SCHEMA
 from wirestage.sinks.batches import read_by_batch, write_by_batch
 from wirestage.sources.responses import parse_responses
@@ -59,6 +60,20 @@ def test_answers_without_list_or_with_more_text(spark, text, total, articles):
     assert (row.total_results, row.n_articles) == (total, articles)
 
 
+@pytest.mark.parametrize(
+    "text, reason",
+    [
+        ("{'totalResults':3}", "bad_json"), ('{"totalResults":3}}', "bad_json"), ('{"totalResults":3}{"totalResults":4}', "bad_json"),
+        ('{"totalResults":3},{"totalResults":4}', "bad_json"), ('[{"totalResults":3}]', "bad_json"), ('{"totalResults":3', "bad_json"), ("3", "bad_json"),
+        ("null", "bad_json"), ("", "bad_json"), ('{"totalResults":"3"}', "no_total"), ('{"totalResults":3.5}', "no_total"), ("{}", "no_total"),
+        ('{"status":{"a":1}}', "no_total"), (' {"totalResults":3}\n', None), ('{"totalResults":3,"articles":null}', None), (None, "no_body"),
+    ],
+)
+def test_only_one_json_object_is_an_answer(spark, text, reason):
+    row = decode(pages_df(spark, [page_row("b", "t", "en", 1, text)])).first()
+    assert row.reason == reason and (row.answer is not None and row.answer.totalResults == 3) == (reason is None)
+
+
 def test_publish_time_with_line_break_is_unreadable(spark):
     row = spark.createDataFrame([("2024-03-01T00:00:00Z\n", "2024-03-01T00:00:00Z")], "a string, b string")
     assert [x is None for x in row.select(parse_published("a"), parse_published("b")).first()] == [True, False]

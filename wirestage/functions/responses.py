@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from wirestage.schemas import PAGE_SIZE, RESPONSE_TYPE
 
 
+# What the JSON standard forbids makes a body unreadable.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _only_object(body: Column, kind: T.DataType) -> Column:
+    """The body as a struct of ``kind``, or NULL if it is anything but one JSON object.
+
+    The reader stops after the first value it finds.  Inside brackets that is
+    the whole body: a brace too many or a second object shows.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(kind), STRICT)
+    # The lambda binds the decoded value, so that the body is read once.
+    return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+
+
 def parse_body(body="body") -> Column:
     """The body decoded with the declared response schema.
 
     Raw UTF-8 and ASCII-escaped (``\\u00e9``) bodies decode alike.  A
     ``totalResults`` that is not a JSON integer decodes to NULL, and so does
-    a body with text after its object, which the JSON reader would accept.
+    a body that isn't exactly one JSON object.
     """
-    b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(F.when(ends_with_object(b), b), RESPONSE_TYPE)
+    return _only_object(F.col(body) if isinstance(body, str) else body, RESPONSE_TYPE)
 
 
 def answer_of(pages: DataFrame) -> Column:
@@ -23,11 +37,6 @@ def answer_of(pages: DataFrame) -> Column:
     return F.col("answer") if "answer" in pages.columns else parse_body("body")
 
 
-def ends_with_object(body: Column) -> Column:
-    """True if nothing but white space follows the last closing brace."""
-    return F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
-
-
 def is_readable(parsed: Column) -> Column:
     """A body is readable when it is a JSON object with an integer total."""
     return F.coalesce(parsed["totalResults"].isNotNull(), F.lit(False))
@@ -54,6 +63,6 @@ def unreadable_reason(body: Column, parsed: Column) -> Column:
     return (
         F.when(is_readable(parsed), F.lit(None))
         .when(body.isNull(), F.lit("no_body"))
-        .when(F.json_object_keys(body).isNull() | ~ends_with_object(body), F.lit("bad_json"))
+        .when(_only_object(body, T.StructType([T.StructField("status", T.StringType())])).isNull(), F.lit("bad_json"))
         .otherwise(F.lit("no_total"))
     )
