@@ -67,6 +67,24 @@ def test_writers_at_the_same_time_both_count(spark, scratch, monkeypatch):
     assert held(batches.read_by_batch(spark, f"{scratch}/t", first.schema)) == [("b1", 10), ("b2", 20)]
 
 
+def test_load_tried_again_counts_once(spark, scratch, monkeypatch):
+    table = batches.load_table(spark, "t", scratch, rows(spark, ("x", 1)).schema)
+    load = rows(spark, ("b1", 1), ("b1", 1), (None, 2))
+
+    def stop(*_):
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(batches, "_publish", stop)
+        with pytest.raises(OSError):
+            batches.append_load(load, table, "monday")
+    assert held(spark.table(table)) == []
+    for token, times in (("monday", 1), ("monday", 1), ("tuesday", 2), (None, 3), (None, 4)):
+        batches.append_load(load, table, token)
+        assert held(spark.table(table)) == sorted(held(load) * times, key=str)
+    assert spark.table(table).columns == ["batch_id", "n"]
+
+
 def test_one_batch_reads_only_its_folder(spark, scratch):
     for batch in ("b1", "b2", "b3"):
         batches.write_by_batch(rows(spark, (batch, 1)), f"{scratch}/t", rows(spark, (batch, 1)))

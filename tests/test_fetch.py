@@ -1,9 +1,11 @@
 """Paginated scan over a table transport built from small made-up pages."""
 
-from pyspark.sql import functions as F
+import io
+import json
+import urllib.error
 
 from tests.pages import article, body, page_row, pages_df, requests_df
-from wirestage.sources.rest import _redact, fetch_pages, recorded_transport, table_transport
+from wirestage.sources.rest import _redact, fetch_pages, http_transport, open_url, recorded_transport, table_transport
 
 
 def service(spark):
@@ -63,10 +65,34 @@ def test_api_key_is_redacted():
 def test_http_transport_turns_failures_into_rows(spark):
     # No server listens on this made-up local address, so every call fails
     # fast; the failure must become a row, with the key kept out of it.
-    from wirestage.sources.rest import http_transport
-
     wanted = spark.createDataFrame([("b1", "t", "en", 1), ("b1", "t", "en", 2)], "batch_id string, topic string, language string, page int")
     rows = http_transport("http://127.0.0.1:9/v2/everything", "SECRETKEY", timeout=2.0, tasks=2)(wanted).collect()
     assert len(rows) == 2
     assert all(r["status"] is None and r["body"] is None and r["error"] for r in rows)
     assert all("SECRETKEY" not in r["error"] for r in rows)
+
+
+def test_client_builds_requests_and_tries_again(spark, scratch):
+    """Made-up service: it fails at first, and its answers quote the request."""
+
+    def echo(url, timeout, row):
+        if row["attempt"] == 1:
+            raise ConnectionResetError(f"reset: {url}")
+        return 200, body(60, [article(1, content=url)]), None
+
+    reqs = requests_df(spark, [("b1", "öpen data&x", "en", None, 1)])
+    sizes = spark.createDataFrame([("b1", "öpen data&x", "en", 50)], "batch_id string, topic string, language string, page_size int")
+    rows = fetch_pages(spark, reqs, http_transport("https://api.example/v2", "SECRETKEY", opener=echo), f"{scratch}/a", page_sizes=sizes).collect()
+    urls = {r.page: json.loads(r.body)["articles"][0]["content"] for r in rows}
+    asked = "https://api.example/v2?q=%C3%B6pen+data%26x&language=en&apiKey=***"
+    assert urls == {1: f"{asked}&pageSize=50", 2: f"{asked}&page=2&pageSize=50"} and {r.attempts for r in rows} == {2}
+    landed = spark.read.parquet(f"{scratch}/a").where("NOT readable").collect()
+    assert [r.error for r in landed if r.page == 1] == [f"reset: {asked}&pageSize=50"]
+
+
+def test_http_errors_are_answers(monkeypatch):
+    def refuse(url, timeout):
+        raise urllib.error.HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b'{"status":"error"}'))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert open_url("https://api.example/v2", 1.0, {}) == (429, '{"status":"error"}', "HTTP 429")

@@ -20,6 +20,8 @@ def test_second_load_keeps_rows_and_continues_ids(spark, data_root, scratch):
     assert second[0] == first[1] + 1
     count = clean_and_load(spark, tables, root=f"{scratch}/plain").count()
     assert clean_and_load(spark, tables, root=f"{scratch}/plain").count() == 2 * count > 0
+    for _ in range(2):
+        assert clean_and_load(spark, tables, root=f"{scratch}/plain", token="2024-07-01").count() == 3 * count
 
 
 def test_run_history_repeated_changes_only_ids(spark, data_root, scratch):

@@ -2,6 +2,7 @@
 equal the batch jobs, and restarts from the checkpoint add nothing."""
 
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -124,3 +125,29 @@ def test_page_status_windows_count_late_landings(spark, scratch):
     drain(jobs.stream_page_status_windows(spark, landing, out, ckpt))
     got = {(str(r["window_start"]), r["response_class"]): r["n_pages"] for r in spark.read.parquet(out).collect()}
     assert got == {("2024-03-01 04:00:00", "single_page"): 2, ("2024-03-01 02:00:00", "error"): 1}
+
+
+def test_only_folders_of_touched_runs_are_read(spark, scratch):
+    pages = pages_df(spark, [page_row(f"b{i}", "t", "en", 1, body(1, [article(i)])) for i in range(6)])
+    pages.write.partitionBy("batch_id").parquet(f"{scratch}/landing")
+    spark.createDataFrame([("b0",), ("b5",)], "batch_id string").write.parquet(f"{scratch}/runs")
+    landed = spark.read.schema(pages.schema).parquet(f"{scratch}/landing")
+    chosen = jobs.of_runs(landed, spark.read.parquet(f"{scratch}/runs"))
+    assert "dynamicpruning" in chosen._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.batch_id for r in chosen.collect()) == ["b0", "b5"]
+
+
+def test_state_of_distinct_rows_does_not_grow_with_texts(spark, scratch):
+    """Made-up rows that differ in one value, or only in where a value stands."""
+    texts = [("a", "b"), ("a", "b"), ("ab", ""), ("", "ab"), (None, "ab"), ("ab", None), ("1:a", "b"), ("a", "1:b")]
+    sizes = []
+    for times in (1, 2000):
+        long = [("b1", "t", "en", (a or "") * times if a is not None else None, b, *[None] * 7) for a, b in texts]
+        folder = f"{scratch}/{times}"
+        rows = spark.createDataFrame(long, STAGING_SCHEMA)
+        rows.write.parquet(f"{folder}/in")
+        query = jobs.stream_distinct_articles(spark, f"{folder}/in", f"{folder}/out", f"{folder}/ckpt")
+        drain(query)
+        assert bag(spark.read.schema(STAGING_SCHEMA).parquet(f"{folder}/out")) == bag(rows.distinct())
+        sizes.append(sum(p.stat().st_size for p in Path(f"{folder}/ckpt/state").rglob("*.delta")))
+    assert sizes[1] < 1.2 * sizes[0]

@@ -28,7 +28,7 @@ from wirestage.schemas import (
     WAREHOUSE_WIDTHS,
 )
 from wirestage.session import workspace
-from wirestage.sinks.batches import batch_table, read_by_batch, replace_batches, write_by_batch
+from wirestage.sinks.batches import append_load, batch_table, load_table, read_by_batch, replace_batches, write_by_batch
 from wirestage.sinks.tables import append_table, create_empty_table, lasting_table, table_name
 from wirestage.sources.tables import read_table, scan_table
 
@@ -56,20 +56,23 @@ def read_loaded(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*LOADED_COLUMNS)
 
 
-def clean_and_load(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS, root: str | None = None) -> DataFrame:
+def clean_and_load(
+    spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS, root: str | None = None, token: str | None = None
+) -> DataFrame:
     """Clean the whole staging table and append it to the warehouse.
 
     Reads the staging table in parallel, counts the rows left after dedup
     (observed during the write, not by a second pass), appends and returns
-    the warehouse.  Loads with the same ``root`` share one warehouse.
+    the warehouse.  Loads with the same ``root`` share one warehouse; one
+    that is tried again with the same ``token`` adds its rows once.
     """
     staged = scan_table(spark, f"{tables_dir.rstrip('/')}/staged_articles.parquet")
     root = root or workspace(spark, "clean_and_load")
-    warehouse = lasting_table(spark, "cleaned_articles", root, LOADED_SCHEMA)
+    warehouse = load_table(spark, "cleaned_articles", root, LOADED_SCHEMA)
     seen = Observation("dedup")
     distinct = dedup_rows(staged.select(*STAGING_COLUMNS)).observe(seen, F.count(F.lit(1)).alias("n_distinct"))
     rows = add_word_count(stamp_load_time(drop_incomplete(distinct), load_ts)).select(*LOADED_COLUMNS)
-    append_table(rows, warehouse)
+    append_load(rows, warehouse, token)
     spark.createDataFrame([(int(seen.get["n_distinct"]),)], "n_distinct long").write.mode("overwrite").parquet(
         f"{root}/dedup_count"
     )
@@ -172,15 +175,16 @@ def load_run_history(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_
     return spark.table(warehouse).select(*start_rows.columns)
 
 
-def direct_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def direct_load(spark: SparkSession, tables_dir: str, root: str | None = None, token: str | None = None) -> DataFrame:
     """First-generation load: flatten the counted pages and append every
     article with no cleaning, image link kept, no key, time or word count.
-    Loads with the same ``root`` share one warehouse, which is returned."""
+    Loads with the same ``root`` share one warehouse, which is returned; one
+    that is tried again with the same ``token`` adds its rows once."""
     pages = read_table(spark, tables_dir, "response_pages")
     requests = read_table(spark, tables_dir, "news_requests")
     rows = flatten_for_direct_load(stage(pages, requests).counted)
-    warehouse = lasting_table(spark, "direct_articles", root or workspace(spark, "direct_load"), rows.schema)
-    append_table(rows, warehouse)
+    warehouse = load_table(spark, "direct_articles", root or workspace(spark, "direct_load"), rows.schema)
+    append_load(rows, warehouse, token)
     return spark.table(warehouse)
 
 

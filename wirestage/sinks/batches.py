@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wirestage.session import delete_folders
-from wirestage.sinks.tables import DATABASE, ensure_database
+from wirestage.sinks.tables import DATABASE, aligned, ensure_database
 
 MANIFEST = "batch string, written string"
+# Tables that loads are appended to have the load's token as their batch.
+LOAD = "_load"
 # Folders that this process wrote, by table.
 _written: dict[str, set[str]] = {}
 
@@ -80,8 +82,9 @@ def _write_rows(rows: DataFrame, folder: str, column: str) -> tuple[str, bool]:
     # A letter first, so that no name is taken for a number.
     name = f"w{uuid.uuid4().hex}"
     seen = Observation(name)
-    sorted_rows = rows.hint("rebalance", column).sortWithinPartitions(column)
-    sorted_rows.observe(seen, F.count_if(F.col(column).isNull()).alias("loose")).write.parquet(f"{folder}/rows/written={name}")
+    # All rows of a load have one token, so there is nothing to group.
+    grouped = rows if column == LOAD else rows.hint("rebalance", column).sortWithinPartitions(column)
+    grouped.observe(seen, F.count_if(F.col(column).isNull()).alias("loose")).write.parquet(f"{folder}/rows/written={name}")
     _written.setdefault(folder, set()).add(f"rows/written={name}")
     return name, bool(seen.get["loose"])
 
@@ -107,7 +110,7 @@ def _current_rows(folder: str, columns: list[str], column: str) -> str:
     rows first, and then only the folders that these name are read.
     """
     path = folder.replace("`", "``")
-    listed = ", ".join(f"m.batch AS `{c}`" if c == column else f"r.`{c}`" for c in columns)
+    listed = ", ".join(f"m.batch AS `{c}`" if c == column else f"r.`{c}`" for c in columns if c != LOAD)
     return f"""SELECT {listed} FROM parquet.`{path}/rows` r
         JOIN (SELECT batch, written FROM parquet.`{path}/manifest`
               WHERE version = (SELECT max(version) FROM parquet.`{path}/manifest`)) m
@@ -137,10 +140,27 @@ def batch_table(spark: SparkSession, purpose: str, root: str, schema: T.StructTy
 
 def replace_batches(rows: DataFrame, table: str, batches: DataFrame, column: str = "batch_id") -> None:
     """``write_by_batch`` for the table that ``batch_table`` named; columns match by name."""
-    spark = rows.sparkSession
-    folder = next(r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if r.key == "folder")
-    stored = spark.table(table).schema
-    write_by_batch(rows.select(*(F.col(f.name).cast(f.dataType) for f in stored)), folder, batches, column)
+    write_by_batch(aligned(rows, table), _folder(rows.sparkSession, table), batches, column)
+
+
+def _folder(spark: SparkSession, table: str) -> str:
+    return next(r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if r.key == "folder")
+
+
+def load_table(spark: SparkSession, purpose: str, root: str, schema: T.StructType) -> str:
+    """The name of a table under ``root`` that ``append_load`` adds rows to, made when missing."""
+    return batch_table(spark, purpose, root, T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())]), LOAD)
+
+
+def append_load(rows: DataFrame, table: str, token: str | None = None) -> None:
+    """Add rows to a table that ``load_table`` named; existing rows stay.
+
+    A load that is tried again with the same ``token`` counts once: its rows
+    take the place of those that the first try added.
+    """
+    spark, token = rows.sparkSession, token or uuid.uuid4().hex
+    marked = aligned(rows, table).withColumn(LOAD, F.lit(token))
+    write_by_batch(marked, _folder(spark, table), spark.createDataFrame([(token,)], f"{LOAD} string"), LOAD)
 
 
 def drop_replaced(spark: SparkSession, root: str) -> None:

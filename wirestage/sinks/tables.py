@@ -72,7 +72,7 @@ def lasting_table(spark: SparkSession, purpose: str, root: str, schema: T.Struct
     return name
 
 
-def _aligned(df: DataFrame, table: str) -> DataFrame:
+def aligned(df: DataFrame, table: str) -> DataFrame:
     """``df`` with the target's columns, by name, in the target's order and
     types (``insertInto`` itself matches by position)."""
     target = df.sparkSession.table(table).schema
@@ -81,7 +81,7 @@ def _aligned(df: DataFrame, table: str) -> DataFrame:
 
 def append_table(df: DataFrame, table: str) -> None:
     """Add rows to an existing table; existing rows stay and no key is checked."""
-    _aligned(df, table).write.insertInto(table, overwrite=False)
+    aligned(df, table).write.insertInto(table, overwrite=False)
 
 
 def _overwrite(df: DataFrame, table: str, mode: str) -> None:
@@ -92,7 +92,7 @@ def _overwrite(df: DataFrame, table: str, mode: str) -> None:
     """
     df.sparkSession.sql(
         f"INSERT OVERWRITE TABLE {table} WITH ('partitionOverwriteMode' = '{mode}') SELECT * FROM {{rows}}",
-        rows=_aligned(df, table),
+        rows=aligned(df, table),
     )
 
 

@@ -12,15 +12,20 @@ page, attempt)`` into answers ``(batch_id, topic, language, page, status,
 body, error)``:
 
 * ``table_transport`` answers from a table of earlier landings, as a join;
-* ``recorded_transport`` plays recorded calls back, one answer per attempt;
 * ``http_transport`` calls the search API from the executors with
-  ``mapInPandas``, a bounded number of calls in flight per task.
+  ``mapInPandas``, a bounded number of calls in flight per task;
+* ``recorded_transport`` is the same client with another opener: it builds
+  every request, but recorded answers take the place of the network.
 """
 
 from __future__ import annotations
 
 import re
-from typing import Callable
+import urllib.error
+import urllib.parse
+import urllib.request
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -32,15 +37,47 @@ ANSWER_SCHEMA = "batch_id string, topic string, language string, page int, statu
 LANDING_SCHEMA = f"{ANSWER_SCHEMA}, attempt int, fetched_at timestamp, readable boolean"
 
 Transport = Callable[[DataFrame], DataFrame]
+# Status, body and error text of one call.
+Answer = tuple[int | None, str | None, str | None]
 
 
 def table_transport(landings: DataFrame) -> Transport:
     """Answer each wanted page with its latest landing in ``landings``; a page
     that never landed gets no status or body and the error ``missing``."""
-    return _lookup(latest_landings(landings).select(*PAGE_KEY, "status", "body", "error"), PAGE_KEY)
+    answers = latest_landings(landings).select(*PAGE_KEY, "status", "body", "error", F.lit(True).alias("_hit"))
+
+    def fetch(wanted: DataFrame) -> DataFrame:
+        error = F.when(F.col("_hit").isNull(), F.lit("missing")).otherwise(F.col("error")).alias("error")
+        return wanted.select(*PAGE_KEY).join(answers, PAGE_KEY, "left").select(*PAGE_KEY, "status", "body", error)
+
+    return fetch
+
+
+def _redact(text: str | None, secret: str | None) -> str | None:
+    if text is None:
+        return None
+    if secret:
+        text = text.replace(secret, "***")
+    return re.sub(r"(apiKey=)[^&\s]+", r"\1***", text)
+
+
+def open_url(url: str, timeout: float, row: dict) -> Answer:
+    """Send one request; an HTTP error is an answer like any other."""
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as response:
+            return response.status, response.read().decode("utf-8"), None
+    except urllib.error.HTTPError as error:
+        return error.code, error.read().decode("utf-8", errors="replace"), f"HTTP {error.code}"
 
 
-def recorded_transport(answers: DataFrame) -> Transport:
+def play_recording(url: str, timeout: float, row: dict) -> Answer:
+    """The answer that ``recorded_transport`` laid beside the wanted page."""
+    if not row["_recorded"]:
+        raise LookupError("missing")
+    return None if row["_status"] is None else int(row["_status"]), row["_body"], row["_error"]
+
+
+def recorded_transport(answers: DataFrame, base_url: str = "recording:", api_key: str | None = None) -> Transport:
     """Answer call ``attempt`` for a page as the recording of that call did.
 
     Of several recordings of one call the greatest body counts, then status,
@@ -48,66 +85,51 @@ def recorded_transport(answers: DataFrame) -> Transport:
     """
     call = [*PAGE_KEY, "attempt"]
     best = answers.groupBy(*call).agg(F.max(F.struct("body", "status", "error")).alias("_best"))
-    return _lookup(best.select(*call, "_best.*"), call)
-
+    # As text, a missing status stays apart from a number.
+    laid = best.select(*call, F.lit(True).alias("_recorded"), F.col("_best.status").cast("string").alias("_status"), F.col("_best.body").alias("_body"), F.col("_best.error").alias("_error"))
+    client = http_transport(base_url, api_key, opener=play_recording)
+    return lambda wanted: client(wanted.join(laid, call, "left").fillna(False, ["_recorded"]))
 
-def _lookup(answers: DataFrame, key: list[str]) -> Transport:
-    def fetch(wanted: DataFrame) -> DataFrame:
-        answered = wanted.select(*key).join(answers.withColumn("_hit", F.lit(True)), key, "left")
-        return answered.select(
-            *PAGE_KEY,
-            "status",
-            "body",
-            F.when(F.col("_hit").isNull(), F.lit("missing")).otherwise(F.col("error")).alias("error"),
-        )
-
-    return fetch
 
-
-def _redact(text: str, secret: str | None) -> str:
-    if secret:
-        text = text.replace(secret, "***")
-    return re.sub(r"(apiKey=)[^&\s]+", r"\1***", text)
+def request_url(base_url: str, api_key: str | None, row: dict) -> str:
+    """The search request for a wanted page; only later pages send ``page``, and only requests with a page size ``pageSize``."""
+    params = {"q": row["topic"], "language": row["language"]}
+    if api_key:
+        params["apiKey"] = api_key
+    if int(row["page"]) > 1:
+        params["page"] = int(row["page"])
+    if row.get("page_size"):
+        params["pageSize"] = int(row["page_size"])
+    return f"{base_url}?{urllib.parse.urlencode(params)}"
 
 
 def http_transport(
-    base_url: str, api_key: str | None, timeout: float = 30.0, concurrency: int = 4, tasks: int | None = None
+    base_url: str,
+    api_key: str | None,
+    timeout: float = 30.0,
+    concurrency: int = 4,
+    tasks: int | None = None,
+    opener: Callable[[str, float, dict], Answer] = open_url,
 ) -> Transport:
     """Call the search API for each wanted page from the executors.
 
-    Sends ``q``, ``language``, ``apiKey``, after page 1 ``page``, and
-    ``pageSize`` if the wanted pages have a ``page_size``.  Any failure becomes
-    a row with the error text; the key is cut out of errors and bodies.  The wanted pages (a small table) are spread
-    over ``tasks`` tasks (default: the cluster's parallelism), each keeping
-    at most ``concurrency`` calls in flight.
+    ``opener`` sends a request: it takes the URL, the timeout and the wanted
+    page's row, and returns status, body and error text.  Whatever it raises
+    becomes an answer with the error's text; the key is cut out of errors and
+    bodies.  The wanted pages are spread over ``tasks`` tasks (default: the
+    cluster's parallelism), each keeping at most ``concurrency`` calls in flight.
     """
 
-    def fetch_partition(batches):
-        import urllib.error
-        import urllib.parse
-        import urllib.request
-        from concurrent.futures import ThreadPoolExecutor
+    def one(row: dict) -> Answer:
+        try:
+            status, body, error = opener(request_url(base_url, api_key, row), timeout, row)
+        except Exception as failure:
+            status, body, error = None, None, str(failure) or type(failure).__name__
+        return status, _redact(body, api_key), _redact(error, api_key)
 
+    def fetch_partition(batches):
         import pandas as pd
 
-        def one(row):
-            params = {"q": row["topic"], "language": row["language"]}
-            if api_key:
-                params["apiKey"] = api_key
-            if int(row["page"]) > 1:
-                params["page"] = int(row["page"])
-            if row.get("page_size"):
-                params["pageSize"] = int(row["page_size"])
-            url = f"{base_url}?{urllib.parse.urlencode(params)}"
-            try:
-                with urllib.request.urlopen(url, timeout=timeout) as resp:
-                    return resp.status, _redact(resp.read().decode("utf-8"), api_key), None
-            except urllib.error.HTTPError as err:
-                body = err.read().decode("utf-8", errors="replace")
-                return err.code, _redact(body, api_key), _redact(f"HTTP {err.code}", api_key)
-            except Exception as err:
-                return None, None, _redact(str(err), api_key)
-
         # Each group of answers leaves the task before the next is fetched.
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for pdf in batches:
@@ -122,9 +144,7 @@ def http_transport(
 
     def fetch(wanted: DataFrame) -> DataFrame:
         n = tasks or wanted.sparkSession.sparkContext.defaultParallelism
-        sizes = [c for c in wanted.columns if c == "page_size"]
-        spread = wanted.select(*PAGE_KEY, *sizes).repartition(n, *PAGE_KEY)
-        return spread.mapInPandas(fetch_partition, ANSWER_SCHEMA)
+        return wanted.repartition(n, *PAGE_KEY).mapInPandas(fetch_partition, ANSWER_SCHEMA)
 
     return fetch
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wirestage.functions.responses import parse_body, response_class
@@ -27,16 +27,23 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
 def _of_touched_runs(spark: SparkSession, batch_df: DataFrame, landing_dir: str, requests: DataFrame) -> tuple[DataFrame, DataFrame] | None:
     """Everything landed so far, and the requests, of runs with new pages.
 
-    None if a micro-batch has no pages.  The first and last run id bound the
-    folders that are listed for reading; a join picks the runs among them.
+    None if a micro-batch has no pages.  Only the folders of these runs are
+    read, however many lie between them.
     """
     runs = kept(batch_df.select("batch_id").where("batch_id IS NOT NULL").distinct(), "touched-runs")
-    first, last = runs.agg(F.min("batch_id"), F.max("batch_id")).first()
-    if first is None:
+    if runs.isEmpty():
         return None
     landed = spark.read.schema(LANDED_PAGE_SCHEMA).parquet(landing_dir)
-    between = F.col("batch_id").between(first, last)
-    return tuple(df.where(between).join(runs, "batch_id", "left_semi") for df in (landed, requests))
+    return tuple(of_runs(df, runs) for df in (landed, requests))
+
+
+def of_runs(df: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows of the given runs.
+
+    The comparison holds for every run id.  Spark prunes folders by a joined
+    table only if that has a condition which may leave rows out.
+    """
+    return df.join(runs.where("batch_id >= ''"), "batch_id", "left_semi")
 
 
 def _start(stream: DataFrame, handler, root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -214,6 +221,14 @@ def stream_page_status_windows(
     return writer.start()
 
 
+def row_digest(df: DataFrame) -> Column:
+    """128 bits that tell rows apart; each value's length goes first, so that none runs into the next."""
+    values = [F.unix_micros(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in df.schema]
+    texts = [v.cast("string") for v in values]
+    marked = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.md5(F.concat(*marked)))
+
+
 def stream_distinct_articles(
     spark: SparkSession,
     staged_dir: str,
@@ -224,16 +239,19 @@ def stream_distinct_articles(
 ) -> StreamingQuery:
     """Emit each distinct staging row once, the first time it arrives.
 
-    ``dropDuplicates`` over all columns keeps every seen row in the state
-    store (use the RocksDB provider for large state); the Parquet file sink
-    with a checkpoint makes restarts emit nothing twice.
+    The state store holds a 128-bit digest of every seen row, so its size
+    doesn't depend on the length of the texts (use the RocksDB provider for
+    very many rows); the Parquet file sink with a checkpoint makes restarts
+    emit nothing twice.
     """
     reader = spark.readStream.schema(STAGING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(staged_dir)
     writer = (
-        rows.dropDuplicates()
+        rows.withColumn("_digest", row_digest(rows))
+        .dropDuplicates(["_digest"])
+        .drop("_digest")
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", out_path)
