@@ -21,7 +21,7 @@ from wirestage.llm.words import pieces
 DIMENSIONS = 512
 # Letters share a vector if their code points are equal modulo this prime;
 # those of the Latin alphabets up to U+00FF are all apart.  0 is a word's edge.
-LETTERS = 127
+LETTERS = 163
 UNKNOWN = "und"
 
 

@@ -23,6 +23,11 @@ STOP_WORDS = {
     "es": "de la que el en y a los se del las un por con no una su para es al lo como más o",
 }
 
+MEASURES = [
+    "n_words", "word_chars", "n_symbols", "n_capitals", "n_other_letters", "n_stop_words",
+    "n_echo_words", "n_lines", "n_dup_lines", "n_repeat_words",
+]
+
 # measure, least, greatest; None: no bound.
 BASE_RULES = [
     ("n_words", 10, None),
@@ -35,7 +40,8 @@ RULES = [
     ("n_echo_words / n_words", None, 0.3),
     # One more of each keeps short texts: a dozen words may hold no function
     # word, and one repeated line may be a third of the lines.
-    ("(n_stop_words + 1) / n_words", 0.02, None),
+    # The lists hold languages of the Latin script only.
+    ("IF(2 * n_other_letters > word_chars, NULL, n_stop_words + 1) / n_words", 0.02, None),
     ("(n_dup_lines - 1) / n_lines", None, 0.3),
 ]
 
@@ -57,8 +63,11 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     lower = {w for words in STOP_WORDS.values() for w in words.split()}
     stop_words = sorted(lower | {w.capitalize() for w in lower})
     text = F.coalesce("text", F.lit(""))
+    # Input columns stay packed, so that none has the name of a step in between.
+    others = [c for c in documents.columns if c.lower() not in MEASURES]
+    packed = documents.select(F.struct(*others).alias("row"), "text")
     return (
-        documents.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+        packed.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
         .withColumn("lines", F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD)))
         .withColumn("pairs", F.expr("zip_with(words, slice(words, 2, size(words)), (v, w) -> xxhash64(v, w))"))
         .withColumn("fours", F.expr("zip_with(pairs, slice(pairs, 3, size(words)), (v, w) -> xxhash64(v, w))"))
@@ -68,12 +77,13 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         .withColumn("word_chars", (F.length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))).cast("long"))
         .withColumn("n_symbols", F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"))
         .withColumn("n_capitals", F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long"))
+        .withColumn("n_other_letters", F.regexp_count(text, F.lit(r"[\p{L}&&[^\x00-\u024F]]")).cast("long"))
         .withColumn("n_stop_words", F.size(F.filter("words", lambda w: w.isin(stop_words))).cast("long"))
         .withColumn("n_echo_words", F.expr("size(filter(zip_with(words, slice(words, 2, size(words)), (v, w) -> v = w), same -> same))").cast("long"))
         .withColumn("n_lines", F.size("lines").cast("long"))
         .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
         .withColumn("n_repeat_words", F.expr(REPEATED_WORDS))
-        .drop("words", "lines", "pairs", "fours", "fives", "windows")
+        .select("row.*", *MEASURES)
     )
 
 

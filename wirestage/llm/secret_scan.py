@@ -25,27 +25,52 @@ TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"[A-Za-z][A-Za-z0-9_.-]{7,}"
 
 
+def bound(value: Column, use) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine) -> Column:
+    """Each of some integers combined with all before it; ``combine`` must bear a null as its second value.
+
+    Adding to an array copies it.  So the values are cut into stretches, as
+    many as each is long, and the end of each stretch is carried on afterwards.
+    """
+
+    def along(some: Column) -> Column:
+        return F.aggregate(some, F.expr("cast(array() AS array<int>)"), lambda done, x: F.concat(done, F.array(combine(x, F.get(done, F.size(done) - 1)))))
+
+    def carried(stretches: Column, ends: Column) -> Column:
+        return F.flatten(F.transform(stretches, lambda s, i: F.transform(s, lambda x: combine(x, F.get(ends, i - 1)))))
+
+    def cut(all_values: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(all_values))).cast("int")
+        starts = F.when(F.size(all_values) > 0, F.sequence(F.lit(1), F.size(all_values), F.greatest(length, F.lit(1))))
+        return F.transform(F.coalesce(starts, F.expr("cast(array() AS array<int>)")), lambda start: along(F.slice(all_values, start, F.greatest(length, F.lit(1)))))
+
+    return bound(
+        bound(values, cut),
+        lambda stretches: bound(along(F.transform(stretches, lambda s: F.get(s, F.size(s) - 1))), lambda ends: carried(stretches, ends)),
+    )
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All leftmost, non-overlapping matches: ``start``, ``end``, ``value`` of a group.
 
     What lies between the matches gives their places, in code points.
     """
     regex = F.lit(pattern)
-    parts = F.arrays_zip(
-        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-        F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length).alias("long"),
-        F.regexp_extract_all(text, regex, F.lit(group)).alias("value"),
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    sizes = F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length)
+    values = F.regexp_extract_all(text, regex, F.lit(group))
+    # The text behind the last match has no match of its own.
+    steps = F.filter(F.zip_with(gaps, sizes, lambda gap, size: gap + size), lambda n: n.isNotNull())
+    ends = running(steps, lambda x, before: x + F.coalesce(before, F.lit(0)))
+    found = F.transform(
+        F.arrays_zip(ends.alias("end"), sizes.alias("size"), values.alias("value")),
+        lambda m: F.struct((m["end"] - m["size"]).alias("start"), m["end"].alias("end"), m["value"].alias("value")),
     )
-    empty = F.struct(F.lit(0).alias("at"), F.expr("cast(array() AS array<struct<start:int,end:int,value:string>>)").alias("found"))
-
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + part["long"]
-        one = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
-
-    found = F.aggregate(F.filter(parts, lambda p: p["long"].isNotNull()), empty, add)["found"]
-    return F.when(text.rlike(pattern), found).otherwise(empty["found"])
+    return F.when(text.rlike(pattern), found).otherwise(F.expr("cast(array() AS array<struct<start:int,end:int,value:string>>)"))
 
 
 def labelled_samples(documents: DataFrame, sample_documents: int = 10_000) -> DataFrame:
@@ -72,8 +97,9 @@ def train_markov(samples: DataFrame, prior: float = 1.0) -> list[float]:
     """Log ratio of each transition's chance, random over ordinary.
 
     Takes labelled ``token`` rows; entry ``a * STATES + b`` is the step from
-    character ``a`` to ``b``.  ``prior`` is added to every count, so steps
-    that neither class shows count as even.
+    character ``a`` to ``b``.  ``prior`` is added to every count.  There are
+    far more ordinary strings, so a step that neither class shows speaks for
+    a random one.
     """
     steps = F.expr(f"transform(slice(s, 2, greatest(size(s) - 1, 0)), (b, i) -> s[i] * {STATES} + b)")
     counts = samples.select("secret", states(F.col("token")).alias("s")).select("secret", F.explode(steps).alias("step"))
@@ -88,36 +114,42 @@ def train_markov(samples: DataFrame, prior: float = 1.0) -> list[float]:
     return [math.log(chance(True, a, b) / chance(False, a, b)) for a in range(STATES) for b in range(STATES)]
 
 
-def find_secrets(documents: DataFrame, model: list[float], least_ratio: float = 10.0) -> DataFrame:
+def find_secrets(documents: DataFrame, model: list[float], least_ratio: float = 25.0) -> DataFrame:
     """Documents with ``secrets``: structs of ``start``, ``kind``, ``end`` and ``score``.
 
     Offsets count code points and ends are exclusive.  Kinds index ``KINDS``;
     pattern spans always stay, and a token that touches none of them is added
-    as ``random`` if it has a digit and its log-likelihood ratio, its
-    ``score``, exceeds ``least_ratio``.  A null text has no secrets; an input
-    column called ``secrets`` is replaced.
+    as ``random`` if its log-likelihood ratio, its ``score``, exceeds
+    ``least_ratio``: file and function names reach about 15, random strings of
+    24 letters 50 and more.  A null text has no secrets; an input column called
+    ``secrets`` is replaced.  A text is held whole, with its matches.
     """
     text = F.coalesce("text", F.lit(""))
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in model)), ",").cast("array<double>")
 
-    def spans(kind: int, found: Column, score=lambda m: F.lit(None).cast("double")) -> Column:
-        return F.transform(
-            found, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end"), score(m).alias("score"))
-        )
+    def spans(kind: int, found: Column) -> Column:
+        return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end"), m["value"].alias("value")))
 
     def ratio(token: Column) -> Column:
         steps = F.zip_with(states(token), F.slice(states(token), 2, F.length(token)), lambda a, b: F.get(table, a * STATES + b))
         return F.aggregate(steps, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
 
+    def is_random(span: Column) -> Column:
+        return span["kind"] == KINDS.index("random")
+
+    def free(found: Column) -> Column:
+        """Pattern spans, and tokens that no pattern span before or behind them reaches."""
+        reached = running(F.transform(found, lambda s: F.when(is_random(s), 0).otherwise(s["end"])), F.greatest)
+        following = F.reverse(running(F.reverse(F.transform(found, lambda s: F.when(~is_random(s), s["start"]))), F.least))
+        placed = F.arrays_zip(found.alias("span"), reached.alias("reached"), following.alias("following"))
+        apart = F.filter(placed, lambda p: ~is_random(p["span"]) | ((p["reached"] <= p["span"]["start"]) & (F.coalesce(p["following"], p["span"]["end"]) >= p["span"]["end"])))
+        return F.transform(apart, lambda p: p["span"])
+
+    def scored(span: Column) -> Column:
+        score = F.when(is_random(span), ratio(span["value"]))
+        return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"), score.alias("score"))
+
     assigned = F.filter(matches(text, ASSIGN, 2), lambda m: F.length(m["value"]) >= 6)
-    base = F.concat(spans(0, assigned), spans(1, matches(text, ACCESS)), spans(2, matches(text, HEX)))
-    tokens = F.filter(matches(text, TOKEN), lambda m: m["value"].rlike("[0-9]"))
-    free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    random = F.filter(spans(3, free, lambda m: ratio(m["value"])), lambda s: s["score"] > least_ratio)
-    return (
-        documents.select(*[c for c in documents.columns if c.lower() != "secrets"], F.struct(base.alias("base"), tokens.alias("tokens")).alias("found"))
-        .withColumn("base", F.col("found.base"))
-        .withColumn("tokens", F.col("found.tokens"))
-        .withColumn("secrets", F.sort_array(F.concat("base", random)))
-        .drop("found", "base", "tokens")
-    )
+    every = F.concat(spans(0, assigned), spans(1, matches(text, ACCESS)), spans(2, matches(text, HEX)), spans(3, matches(text, TOKEN)))
+    secrets = F.filter(F.transform(bound(F.sort_array(every), free), scored), lambda s: (s["kind"] < 3) | (s["score"] > least_ratio))
+    return documents.select(*[c for c in documents.columns if c.lower() != "secrets"], secrets.alias("secrets"))
