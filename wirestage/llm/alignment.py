@@ -30,7 +30,7 @@ from wirestage.llm.words import pieces
 
 BLOCK = 64
 # Text that a task aligns at once: the more, the fewer of its words are new.
-TASK_BYTES = 8 << 20
+TASK_BYTES = 3 << 20
 # How byte-level tokenizers cut texts before they merge bytes.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Where no token has a space after another character, both tokenizers always cut here.
@@ -107,7 +107,7 @@ def tokenize(chunks: list[str], tokenizers: tuple) -> tuple[list[np.ndarray], np
 
     bounds = [0]
     for i, chunk in enumerate(chunks, 1):
-        if i - bounds[-1] == 1000 or not SEPARABLE.match(chunk[-1:]):
+        if i - bounds[-1] == 1000 or not ("!" <= chunk[-1:] <= "~" or SEPARABLE.match(chunk[-1:])):
             bounds.append(i)
     if bounds[-1] < len(chunks):
         bounds.append(len(chunks))
@@ -159,11 +159,15 @@ class Chunks:
         sides = np.concatenate([groups[0] * 2, groups[1] * 2 + 1])
         order = np.argsort(sides, kind="stable")
         sides, ids = sides[order], np.concatenate(tokens)[order].tolist()
+        owners = of_chunk[sides // 2]
         ends = np.append(sides[1:] != sides[:-1], True)[: len(sides)]
-        marks = np.where(ends, np.where(sides % 2 == 0, "|", ";"), ",").tolist()
-        bounds = np.searchsorted(of_chunk[sides // 2], np.arange(count + 1)).tolist()
-        written = [f"{i}{mark}" for i, mark in zip(ids, marks)]
-        return ["".join(written[a:b])[:-1] for a, b in zip(bounds, bounds[1:])]
+        lasts = np.append(owners[1:] != owners[:-1], True)[: len(sides)]
+        marks = np.array([",", "|", ";", "\n"])[np.where(lasts, 3, ends * (1 + sides % 2))].tolist()
+        described = [""] * count
+        lines = "".join([f"{i}{mark}" for i, mark in zip(ids, marks)]).split("\n")
+        for chunk, line in zip(owners[lasts].tolist(), lines):
+            described[chunk] = line
+        return described
 
 
 def bitmaps(chunks: Chunks, numbers: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
@@ -193,37 +197,39 @@ def align_texts(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str)
     ``piece_tokenizer`` that of a SentencePiece model; both see a space before
     the text.  Document rows have a null ``a``, and ``groups`` as token ids:
     ``a1,a2|b1;a3|b2,b3``.  Null and empty texts, and those whose characters a
-    tokenizer changes, have no tokens.  A task holds about 8 MB of texts, and a
+    tokenizer changes, have no tokens.  A task holds about 3 MB of texts, and a
     longer text whole with some hundred bytes a token.
     """
     with open(byte_tokenizer, "rb") as one, open(piece_tokenizer, "rb") as other:
         files = one.read(), other.read()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def align(piece: pa.RecordBatch, block: int) -> Iterator[pa.RecordBatch]:
         tokenizers = load_tokenizers(*files)
+        known: dict[str, int] = {}
+        parts = ([] if not text else [text] if tokenizers[-1] else cut_text(text) for text in piece.column("text").to_pylist())
+        cut = [np.array([known.setdefault(chunk, len(known)) for chunk in chunks], np.int64) for chunks in parts]
+        chunks = Chunks(list(known), tokenizers)
+        del known
+        cut = [numbers if chunks.good[numbers].all() else numbers[:0] for numbers in cut]
+        for start in range(0, len(cut), BLOCK):
+            some = cut[start : start + BLOCK]
+            owners = np.repeat(np.arange(len(some)), [len(numbers) for numbers in some])
+            numbers = np.concatenate(some)
+            sums = [np.bincount(owners, x[numbers], len(some)).astype(np.int64) for x in (*chunks.sizes, chunks.n_groups, chunks.n_links)]
+            groups = [";".join(map(chunks.groups.__getitem__, numbers.tolist())) for numbers in some]
+            rows = pa.RecordBatch.from_arrays([piece.column("doc_id").slice(start, BLOCK), *map(pa.array, sums), pa.array(groups, pa.string())], DOCUMENT)
+            for part in (rows, bitmaps(chunks, numbers, owners)):
+                yield pa.RecordBatch.from_pydict({
+                    "block": np.full(len(part), block + start // BLOCK),
+                    "place": pa.array(range(len(part)), pa.int32()) if part is rows else pa.nulls(len(part), pa.int32()),
+                    **{f.name: part.column(f.name) if f.name in part.schema.names else pa.nulls(len(part), f.type) for f in fields},
+                })
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for piece in pieces(batches, "text", TASK_BYTES):
-            known: dict[str, int] = {}
-            texts = piece.column("text").to_pylist()
-            parts = ([] if not text else [text] if tokenizers[-1] else cut_text(text) for text in texts)
-            cut = [[known.setdefault(chunk, len(known)) for chunk in chunks] for chunks in parts]
-            chunks = Chunks(list(known), tokenizers)
-            good = [chunks.good[numbers].all() for numbers in cut]
-            cut = [numbers if fine else [] for numbers, fine in zip(cut, good)]
-            for start in range(0, len(cut), BLOCK):
-                some = cut[start : start + BLOCK]
-                owners = np.repeat(np.arange(len(some)), [len(numbers) for numbers in some])
-                numbers = np.fromiter((n for numbers in some for n in numbers), np.int64, len(owners))
-                sums = [np.bincount(owners, x[numbers], len(some)).astype(np.int64) for x in (*chunks.sizes, chunks.n_groups, chunks.n_links)]
-                groups = [";".join(map(chunks.groups.__getitem__, numbers)) for numbers in some]
-                rows = pa.RecordBatch.from_arrays([piece.column("doc_id").slice(start, BLOCK), *map(pa.array, sums), pa.array(groups, pa.string())], DOCUMENT)
-                for part in (rows, bitmaps(chunks, numbers, owners)):
-                    yield pa.RecordBatch.from_pydict({
-                        "block": np.full(len(part), block),
-                        "place": pa.array(range(len(part)), pa.int32()) if part is rows else pa.nulls(len(part), pa.int32()),
-                        **{f.name: part.column(f.name) if f.name in part.schema.names else pa.nulls(len(part), f.type) for f in fields},
-                    })
-                block += 1
+            yield from align(piece, block)
+            block += -(-len(piece) // BLOCK)
 
     id_type = documents.select("doc_id").limit(0).toArrow().schema.field(0)
     longs = [pa.field(c, pa.int64()) for c in DOCUMENT[1:-1]]
