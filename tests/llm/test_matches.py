@@ -72,3 +72,20 @@ def test_passages_equal_brute_force(spark, odd_documents, no_documents):
         assert 4 in by_id[301].near_items and 4 not in by_id[301]["items"]
     assert decontamination.find_passages(no_documents, benchmark).count() == 0
     assert decontamination.find_passages(documents, benchmark.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_crowded_cells_are_linked_across_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 400, dtype=np.uint64)
+    flip = lambda x: x ^ (np.uint64(1) << rng.integers(0, 64, len(x), dtype=np.uint64))
+    prints = np.unique(np.concatenate([base, flip(flip(base)), flip(flip(np.repeat(base[:1], 900))), flip(flip(flip(base[:200])))]).view(np.int64))
+    groups = brute_groups(prints.view(np.uint64))
+    table = spark.createDataFrame([(int(p),) for p in prints], "fingerprint long")
+    crowded = []
+    linked = near_duplicates.flipped_links
+    monkeypatch.setattr(near_duplicates, "flipped_links", lambda some: crowded.append(some.count()) or linked(some))
+    for cell_size in (60, 200, 600):
+        links = near_duplicates.link_fingerprints(table, 2, cell_size=cell_size)
+        found = {r.node: r.component for r in near_duplicates.connected_components(links).collect()}
+        assert all(found.get(int(p), int(p)) == prints[g] for p, g in zip(prints, groups))
+    assert crowded

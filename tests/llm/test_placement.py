@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from wirestage.llm import mixing
 from wirestage.llm.mixing import draw_documents, mix_sources
 from wirestage.llm.sharding import shard_records, shuffle_records
 
@@ -90,3 +91,22 @@ def test_large_mix_shards_take_several_tasks(spark):
         assert r.task // 3 in shards_of[r.doc_id]
         per_task[r.task] += r["count"]
     assert set(per_task) == set(range(6)) and max(per_task.values()) < 700
+
+
+def test_blocks_hold_few_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_DOCUMENTS", 20)
+    documents = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', int(1 + id % 7)) AS text", "IF(id % 3 = 0, 'a', 'b') AS source")
+    rows = mix_sources(documents, shards=2, blocks_per_shard=1).collect()
+    taken, targets = Counter(), {}
+    for r in rows:
+        taken[r.source] += r.words * len(r.shards)
+        targets[r.source] = r.target
+    assert all(abs(taken[s] - targets[s]) <= 7 for s in targets)
+
+
+def test_rows_that_repeat_an_id_are_drawn_together(spark):
+    documents = spark.range(900).selectExpr("id div 3 AS doc_id", "repeat('w ', int(1 + id % 5)) AS text", "IF(id < 600, 'a', 'b') AS source")
+    drawn = {}
+    for r in mix_sources(documents, shards=2).collect():
+        drawn.setdefault((r.source, r.doc_id), set()).add(tuple(r.shards))
+    assert all(len(shards) == 1 for shards in drawn.values())

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wirestage.llm.storage import written
 from wirestage.llm.words import pieces, split_words
@@ -28,8 +30,8 @@ WORD_BYTES = np.array([chr(b).isalnum() or b > 127 for b in range(128)] + [True]
 GAP = 64
 SEGMENT_BYTES = 4 << 20
 
-SEGMENT = "segment long, doc_ids array<long>, text_hashes array<long>, firsts array<int>, terms array<binary>, bounds array<int>, positions array<int>"
-HIT = "segment long, row int, doc_id long, text_hash long, n_words int, spans array<struct<start:int,end:int>>, items array<long>, near_items array<long>"
+SEGMENT = "segment long, doc_ids array<{id}>, text_hashes array<long>, firsts array<int>, terms array<binary>, bounds array<int>, positions array<int>"
+HIT = "segment long, row int, doc_id {id}, text_hash long, n_words int, spans array<struct<start:int,end:int>>, items array<{item}>, near_items array<{item}>"
 
 
 def index_documents(documents: DataFrame) -> DataFrame:
@@ -60,8 +62,8 @@ def index_documents(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int64()), *lists], [part.split()[0] for part in SEGMENT.split(", ")])
             segment += 1
 
-    keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    return written(keyed.mapInArrow(run, SEGMENT), "word-index")
+    schema = SEGMENT.format(id=documents.schema["doc_id"].dataType.simpleString())
+    return written(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema), "word-index")
 
 
 class Passages:
@@ -72,8 +74,9 @@ class Passages:
         terms = words.values.dictionary_encode()
         ids = terms.indices.to_numpy(zero_copy_only=False)
         self.terms = terms.dictionary.cast(pa.binary())
+        self.item_ids = pa.array(item_ids, None if item_ids else pa.int64())
         self.items, rows, self.lengths = [], [], []
-        for item, first, end in zip(item_ids, words.firsts[:-1], words.firsts[1:]):
+        for item, (first, end) in enumerate(pairwise(words.firsts)):
             length = min(window, end - first)
             for start in range(first, end - length + 1) if length else ():
                 rows.append(np.pad(ids[start : start + length], (0, window - length), constant_values=-1))
@@ -141,7 +144,7 @@ def search_index(index: DataFrame, passages: Passages, slack: int = 3) -> DataFr
                 def by_document(found: np.ndarray, at: np.ndarray) -> pa.Array:
                     documents = np.clip(np.searchsorted(firsts, at, "right") - 1, 0, count - 1)
                     pairs = np.unique(np.stack([documents, wanted.items[found]]), axis=1)
-                    return lists(pairs[0], pa.array(pairs[1], pa.int64()))
+                    return lists(pairs[0], wanted.item_ids.take(pa.array(pairs[1], pa.int64())))
 
                 def lists(rows: np.ndarray, values: pa.Array) -> pa.Array:
                     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(count + 1)), pa.int32()), values)
@@ -161,7 +164,8 @@ def search_index(index: DataFrame, passages: Passages, slack: int = 3) -> DataFr
                 )
         pa.default_memory_pool().release_unused()
 
-    return index.mapInArrow(run, HIT)
+    item = "string" if pa.types.is_string(passages.item_ids.type) else "long"
+    return index.mapInArrow(run, HIT.format(id=index.schema["doc_ids"].dataType.elementType.simpleString(), item=item))
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13, slack: int = 3, block_bytes: int = 8 << 20) -> DataFrame:
@@ -170,11 +174,14 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     Returns ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words inside a
     match), ``items`` and ``near_items``, one row per document.  Items of
     fewer words are one window; items and documents without words match
-    nothing; an item without an id is reported as -1.  Test items are searched in blocks of about ``block_bytes`` of
-    text, so the benchmark may have any size.
+    nothing; an item without an id is reported as -1.  Ids may be numbers or
+    texts.  Test items are searched in blocks of about ``block_bytes`` of text,
+    so the benchmark may have any size.  A task holds about 4 MB of documents,
+    and a longer one whole.
     """
     index = index_documents(documents)
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("item_id"), "text")
+    kind = "string" if isinstance(benchmark.schema["item_id"].dataType, StringType) else "long"
+    items = benchmark.select(F.coalesce(F.col("item_id").cast(kind), F.lit(-1).cast(kind)).alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil((size + 1) / block_bytes)
     hits = None

@@ -21,6 +21,8 @@ from wirestage.llm.storage import broadcast_if_small, written
 WORD = r"[^\x20\x09-\x0D]+"
 # Enough documents in a block to fill what is left of a target closely.
 BLOCK_DOCUMENTS = 64
+# The most documents in a block, as the last one drawn is gone through in one array.
+MOST_DOCUMENTS = 100_000
 
 
 def word_count(text):
@@ -92,7 +94,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return leaves.groupBy("source").agg(F.expr("transform(sort_array(collect_list(struct(shard, blocks))), x -> x.blocks)").alias("quota"))
 
 
-def mix_sources(
+def deal_documents(
     documents: DataFrame,
     weights: tuple = (3, 1, 2),
     share: float = 1.5,
@@ -104,7 +106,7 @@ def mix_sources(
     """Decide how often each document enters the mix, and where.
 
     Takes documents with ``doc_id``, ``text`` and ``source``.  Returns all of
-    them with ``words``, ``source_words``, the source's ``target`` and
+    them, whole in the column ``row``, with ``doc_id``, ``source``, ``words``, ``source_words``, the source's ``target`` and
     ``shards``: one output shard for each time the document is drawn, empty
     if it is not.  The same input and seed give the same mix.
 
@@ -124,7 +126,7 @@ def mix_sources(
             "source AS owner",
             "source_words",
             "target",
-            f"greatest(1L, least(cast(round(source_words / {block_words}D) AS bigint), documents div {BLOCK_DOCUMENTS})) AS blocks",
+            f"greatest(1L, least(cast(round(source_words / {block_words}D) AS bigint), documents div {BLOCK_DOCUMENTS}), documents div {MOST_DOCUMENTS}) AS blocks",
             "cast(coalesce(floor(target / nullif(source_words, 0)), 0) AS int) AS passes",
         ).withColumn("rest", F.expr("target - passes * source_words")),
         "source-plans",
@@ -145,8 +147,10 @@ def mix_sources(
     # fit any more, `later` are those after it that still do.
     chosen = (
         placed.join(broadcast_if_small(last), F.col("owner").eqNullSafe(F.col("last_owner")) & (F.col("block") == F.col("last_block")))
+        .groupBy("last_owner", "last_block", "room", order.alias("at"))
+        .agg(F.sum("words").alias("words"))
         .groupBy("last_owner", "last_block", "room")
-        .agg(F.sort_array(F.collect_list(F.struct(order.alias("at"), "words"))).alias("documents"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "words"))).alias("documents"))
         .selectExpr(
             "last_owner",
             "last_block",
@@ -181,18 +185,28 @@ def mix_sources(
     )
     dealt = broadcast_if_small(written(dealt, "dealt-blocks"))
 
-    names = [c for c in documents.columns if c.lower() not in ("words", "source_words", "target", "shards")]
-    row = documents.select(F.struct(*names).alias("row"), "doc_id", "source", word_count("text").alias("words"))
+    row = documents.select(F.struct("*").alias("row"), "doc_id", "source", word_count("text").alias("words"))
     in_part = F.expr("part IS NULL OR part.stop IS NULL") | (order < F.col("part.stop")) | F.array_contains("part.later", order)
     shards_of = F.when(in_part, F.col("block_shards")).otherwise(F.expr("slice(block_shards, 1, size(block_shards) - 1)"))
     return (
         row.join(broadcast_if_small(plans), owned)
         .withColumn("block", block)
         .join(dealt, F.col("source").eqNullSafe(F.col("block_owner")) & (F.col("block") == F.col("drawn_block")), "left")
-        .select("row.*", "words", "source_words", "target", F.coalesce(shards_of, F.expr("cast(array() AS array<int>)")).alias("shards"))
+        .select("row", "doc_id", "source", "words", "source_words", "target", F.coalesce(shards_of, F.expr("cast(array() AS array<int>)")).alias("shards"))
     )
 
 
+def mix_sources(documents: DataFrame, **settings) -> DataFrame:
+    """``deal_documents`` with the documents' own columns beside the new ones.
+
+    Input columns called ``words``, ``source_words``, ``target`` or ``shards``
+    are replaced.
+    """
+    new = ["words", "source_words", "target", "shards"]
+    kept = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in new]
+    return deal_documents(documents, **settings).select(*kept, *new)
+
+
 def draw_documents(mixed: DataFrame, columns: list[str], shards: int = 16, seed: int = 0, task_words: int = 4_000_000) -> DataFrame:
     """The mix itself: ``columns`` of a document once for each time it is drawn.
 
@@ -204,8 +218,8 @@ def draw_documents(mixed: DataFrame, columns: list[str], shards: int = 16, seed:
     tasks = max(1, math.ceil(words / (shards * task_words)))
     at_random = F.xxhash64(F.lit(seed), "doc_id", "copy")
     return (
-        mixed.select(*columns, F.posexplode("shards").alias("copy", "mix_shard"))
+        mixed.select(F.struct(*columns).alias("row"), "doc_id", F.posexplode("shards").alias("copy", "mix_shard"))
         .repartitionById(shards * tasks, (F.col("mix_shard") * tasks + F.pmod(at_random, F.lit(tasks))).cast("int"))
         .sortWithinPartitions("mix_shard", at_random)
-        .select(*columns)
+        .select("row.*")
     )

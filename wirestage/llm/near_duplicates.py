@@ -25,6 +25,8 @@ from wirestage.llm.words import pieces
 
 HASH_SEED = 42
 LEAF = 128
+# Levels of the tree that deals fingerprints to cells: it has the same few nodes for any corpus.
+DEPTH = 8
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -102,7 +104,7 @@ def close_pairs(prints: np.ndarray, own: np.ndarray, asked: np.ndarray, bits: in
     away, away_asked = distances(prints[own], point).astype(np.int64), distances(prints[asked], point).astype(np.int64)
     radius = int(np.median(away))
     inner, near, far = away <= radius, away_asked <= radius + bits, away_asked > radius - bits
-    if bits <= 2 and near.sum() + far.sum() > 1.8 * len(asked):
+    if bits == 2 and near.sum() + far.sum() > 1.8 * len(asked):
         yield from flipped_pairs(prints, np.union1d(own, asked))
     elif inner.all():
         for part in range(0, len(own), LEAF):
@@ -142,10 +144,11 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2, cell_size: int = 50_
     Each cell gives every linked fingerprint one link, to the lowest of its
     group there, so dense groups don't grow into all their pairs.  The tree
     is fitted on a sample of 32 fingerprints a cell, at least 4,096; all are
-    indexed and searched.
+    indexed and searched.  For two bits, cells that hold over four times
+    ``cell_size`` are linked by ``flipped_links`` across the cluster.
     """
     count = prints.count()
-    depth = max(0, -(-count // cell_size) - 1).bit_length()
+    depth = min(DEPTH, max(0, -(-count // cell_size) - 1).bit_length())
     by_hash = prints.orderBy(F.xxhash64("fingerprint")).limit(max(4096, 32 << depth))
     sample = np.array([r.fingerprint for r in by_hash.select("fingerprint").collect()], np.int64).view(np.uint64)
     tree = fit_tree(sample, depth)
@@ -168,7 +171,24 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2, cell_size: int = 50_
         return pa.table({"a": values.view(np.int64)[linked], "b": values.view(np.int64)[lowest[linked]]})
 
     cells = prints.select("fingerprint").mapInArrow(to_cells, "cell long, fingerprint long, home boolean")
-    return cells.groupBy("cell").applyInArrow(in_cell, "a long, b long")
+    if max_bits != 2 or depth == 0:
+        return cells.groupBy("cell").applyInArrow(in_cell, "a long, b long")
+    cells = written(cells, "fingerprint-cells")
+    crowded = [r.cell for r in cells.groupBy("cell").count().where(F.col("count") > 4 * cell_size).collect()]
+    links = cells.where(~F.col("cell").isin(crowded)).groupBy("cell").applyInArrow(in_cell, "a long, b long")
+    return links.union(flipped_links(cells.where(F.col("cell").isin(crowded)))) if crowded else links
+
+
+def flipped_links(prints: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all fingerprints which differ by two bits or fewer.
+
+    Two such fingerprints meet at a value that each reaches by flipping one
+    bit or none.  At most 65 fingerprints can meet at a value.
+    """
+    masks = np.append(np.uint64(0), np.uint64(1) << np.arange(64, dtype=np.uint64)).view(np.int64).tolist()
+    reached = F.explode(F.array(*(F.col("fingerprint").bitwiseXOR(F.lit(mask).cast("long")) for mask in masks)))
+    met = prints.select("fingerprint").distinct().select("fingerprint", reached.alias("value")).groupBy("value")
+    return met.agg(F.array_sort(F.collect_list("fingerprint")).alias("near")).selectExpr("explode(slice(near, 2, 64)) AS a", "near[0] AS b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -166,8 +166,9 @@ def train_classifier(documents: DataFrame, labels: DataFrame, sample_labels: int
             rows = pa.array(list(measure(piece.column("text"))), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("quality"), rows], ["doc_id", "quality", "measures"])
 
-    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
-    rows = sorted(labelled.mapInArrow(run, "doc_id long, quality int, measures array<double>").collect())
+    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", F.col("quality").cast("int"), "text")
+    kind = labelled.schema["doc_id"].dataType.simpleString()
+    rows = sorted(labelled.mapInArrow(run, f"doc_id {kind}, quality int, measures array<double>").collect())
     measures = np.array([r.measures for r in rows], float).reshape(-1, len(MEASURES))
     return fit(measures, np.array([r.quality for r in rows], float))
 
