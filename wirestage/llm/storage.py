@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirestage.session import workspace
+from wirestage.session import temporary_tables, workspace
 
 # Rows of at most a few dozen bytes: a hash table of about 50 MB.
 MAX_BROADCAST_ROWS = 500_000
@@ -22,6 +24,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_alone(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``make`` returns and delete all tables that it wrote on the way."""
+    path = workspace(spark, name)
+    with temporary_tables(spark):
+        df = make()
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a written table for broadcast when its counted rows are few.
 
