@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -162,9 +163,13 @@ class Chunks:
         owners = of_chunk[sides // 2]
         ends = np.append(sides[1:] != sides[:-1], True)[: len(sides)]
         lasts = np.append(owners[1:] != owners[:-1], True)[: len(sides)]
-        marks = np.array([",", "|", ";", "\n"])[np.where(lasts, 3, ends * (1 + sides % 2))].tolist()
+        marks = np.where(lasts, 3, ends * (1 + sides % 2)).tolist()
         described = [""] * count
-        lines = "".join([f"{i}{mark}" for i, mark in zip(ids, marks)]).split("\n")
+        names = list(map(str, range(max(ids, default=0) + 1)))
+        signs = [""] * (2 * len(ids))
+        signs[::2] = map(names.__getitem__, ids)
+        signs[1::2] = map(",|;\n".__getitem__, marks)
+        lines = "".join(signs).split("\n")
         for chunk, line in zip(owners[lasts].tolist(), lines):
             described[chunk] = line
         return described
@@ -205,9 +210,9 @@ def align_texts(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str)
 
     def align(piece: pa.RecordBatch, block: int) -> Iterator[pa.RecordBatch]:
         tokenizers = load_tokenizers(*files)
-        known: dict[str, int] = {}
+        known: dict[str, int] = defaultdict(count().__next__)
         parts = ([] if not text else [text] if tokenizers[-1] else cut_text(text) for text in piece.column("text").to_pylist())
-        cut = [np.array([known.setdefault(chunk, len(known)) for chunk in chunks], np.int64) for chunks in parts]
+        cut = [np.fromiter(map(known.__getitem__, chunks), np.int64, len(chunks)) for chunks in parts]
         chunks = Chunks(list(known), tokenizers)
         del known
         cut = [numbers if chunks.good[numbers].all() else numbers[:0] for numbers in cut]
@@ -244,6 +249,7 @@ def align_texts(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str)
 def count_pairs(index: DataFrame) -> DataFrame:
     """``a``, ``b``, the ``documents`` that link them, all ``links`` and whether no other ``b`` has more documents for this ``a``."""
     links = F.expr("aggregate(transform(planes, (p, i) -> shiftleft(cast(bit_count(p) AS long), i)), 0L, (x, y) -> x + y)")
+    links = F.when(F.size("planes") == 1, F.bit_count("held")).otherwise(links)
     counts = index.groupBy("a", "b").agg(F.sum(F.bit_count("held")).alias("documents"), F.sum(links).alias("links"))
     # A token has at most as many partners as the other vocabulary has tokens.
     return counts.withColumn("best", F.col("documents") == F.max("documents").over(Window.partitionBy("a")))
@@ -268,11 +274,11 @@ def score_alignments(aligned: DataFrame) -> tuple[DataFrame, DataFrame]:
             bits, rows = ragged(firsts, np.arange(len(batch)))
             values = planes.values.to_numpy()[bits].view(np.uint64)
             weights = 1 << (bits - firsts[rows])
+            has, place = np.divmod(np.flatnonzero(np.unpackbits(values.view(np.uint8), bitorder="little")), BLOCK)
+            cells = row_block[rows[has]] * BLOCK + place
             sums = np.zeros((2, len(blocks), BLOCK), np.int64)
-            for place in range(BLOCK):
-                has = np.flatnonzero(values >> np.uint64(place) & np.uint64(1))
-                for total_of, worth in zip(sums, (documents, best)):
-                    np.add.at(total_of[:, place], row_block[rows[has]], weights[has] * worth[rows[has]])
+            for total_of, worth in zip(sums, (documents, best)):
+                np.add.at(total_of.reshape(-1), cells, weights[has] * worth[rows[has]])
             at, place = np.nonzero(sums[0])
             yield pa.RecordBatch.from_pydict({"block": blocks[at], "place": pa.array(place, pa.int32()), "count_sum": sums[0][at, place], "n_best": sums[1][at, place]})
 
