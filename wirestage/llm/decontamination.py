@@ -29,6 +29,7 @@ WORD_BYTES = np.array([chr(b).isalnum() or b > 127 for b in range(128)] + [True]
 # Free positions between two documents, so that no passage spans them.
 GAP = 64
 SEGMENT_BYTES = 4 << 20
+SEGMENTS_PER_FILE = 4
 
 SEGMENT = "segment long, doc_ids array<{id}>, text_hashes array<long>, firsts array<int>, terms array<binary>, bounds array<int>, positions array<int>"
 HIT = "segment long, row int, doc_id {id}, text_hash long, n_words int, spans array<struct<start:int,end:int>>, items array<{item}>, near_items array<{item}>"
@@ -63,7 +64,8 @@ def index_documents(documents: DataFrame) -> DataFrame:
             segment += 1
 
     schema = SEGMENT.format(id=documents.schema["doc_id"].dataType.simpleString())
-    return written(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema), "word-index")
+    segments = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
+    return written(segments, "word-index", SEGMENTS_PER_FILE)
 
 
 class Passages:

@@ -13,14 +13,16 @@ from wirestage.session import temporary_tables, workspace
 MAX_BROADCAST_ROWS = 500_000
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` into the cluster's shared folder and read it back.
 
     This cuts the lineage: later steps read files that every executor sees,
-    so a lost executor never makes an earlier step run again.
+    so a lost executor never makes an earlier step run again.  Rows of several
+    megabytes need few ``rows_per_file``: Parquet holds a hundred rows before
+    it first looks at their size, and a reader takes them all at once.
     """
     path = workspace(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
