@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -108,6 +109,17 @@ def test_alignment_matches_whole_texts(spark):
     assert {(r.a, r.b): (r.documents, r.links) for r in pairs.collect()} == {p: (n, sum(found[p] for found in links)) for p, n in documents.items()}
 
 
+def test_only_tokens_that_join_words_keep_texts_whole():
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    files = [(folder / name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    tokenizers = alignment.load_tokenizers(*files)
+    # Some tokens have a space after a no-break space, where texts are never cut.
+    assert any("\xa0 ".encode() in token for token in tokenizers[1])
+    assert not tokenizers[-1]
+    assert all(alignment.JOINING.search(f"{c} x".encode()[-k:]) for c in "a!~¡éÿɏ" for k in range(3, len(c.encode()) + 3))
+    assert not any(alignment.JOINING.search(token.encode()) for token in ("  ", " a", "\xa0 ", " \xa0 \xa0", "ɐ ", "中 ", "\n "))
+
+
 def test_alignment_of_odd_and_missing_texts(spark, odd_documents, no_documents):
     folder = os.environ["TOKENIZER_DIR"]
     files = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"

@@ -38,6 +38,8 @@ BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 SEPARABLE = re.compile("[!-~¡-ɏ]")
 SPACE_ELSEWHERE = re.compile("[^!-~¡-ɏ] ")
 BEFORE_SPACE = re.compile("(?<=[!-~¡-ɏ]) ")
+# A token with a space after such a character, or after a byte that may be the end of one.
+JOINING = re.compile(rb"(?:[!-~]|^[\x80-\xbf]|\xc2[\xa1-\xbf]|[\xc3-\xc8][\x80-\xbf]|\xc9[\x80-\x8f]) ")
 DOCUMENT = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups"]
 PAIR = ["a", "b", "held", "planes"]
 
@@ -46,8 +48,8 @@ PAIR = ["a", "b", "held", "planes"]
 def load_tokenizers(byte_tokenizer: bytes, piece_tokenizer: bytes) -> tuple:
     """Both tokenizers, from their files' content, and the bytes of all their tokens.
 
-    The last item tells whether some token has a space after another
-    character, so that texts can't be cut before spaces.
+    The last item tells whether some token has a space after a character of
+    ``SEPARABLE``, so that texts can't be cut before spaces.
     """
     from sentencepiece import SentencePieceProcessor
     from tiktoken import Encoding
@@ -70,7 +72,7 @@ def load_tokenizers(byte_tokenizer: bytes, piece_tokenizer: bytes) -> tuple:
         bytes([int(second.id_to_piece(i)[3:5], 16)]) if second.is_byte(i) else second.id_to_piece(i).replace("▁", " ").encode()
         for i in range(second.get_piece_size())
     ]
-    whole = any(b" " in token.lstrip(b" ") for token in (*first_bytes, *second_bytes))
+    whole = any(map(JOINING.search, (*first_bytes, *second_bytes)))
     return first, first_bytes, second, second_bytes, whole
 
 
