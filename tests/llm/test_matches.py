@@ -1,8 +1,10 @@
 """Near duplicates and benchmark passages against brute force."""
 
 import re
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import xxhash
 
 import corpus_pipeline
@@ -74,6 +76,20 @@ def test_passages_equal_brute_force(spark, odd_documents, no_documents):
     assert decontamination.find_passages(documents, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_index_is_written_few_segments_at_a_time(spark):
+    documents = spark.createDataFrame([(i, f"the river and stone {i}") for i in range(9)], "doc_id long, text string").coalesce(1)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 1)
+    try:
+        index = decontamination.index_documents(documents)
+    finally:
+        spark.conf.set(setting, usual)
+    found = [pq.ParquetFile(unquote(urlparse(path).path)).metadata for path in index.inputFiles()]
+    sizes = [part.row_group(i).num_rows for part in found for i in range(part.num_row_groups)]
+    assert sum(sizes) == 9 and max(sizes) <= decontamination.SEGMENTS_AT_ONCE
+
+
 def test_crowded_cells_are_linked_across_tasks(spark, monkeypatch):
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**63, 400, dtype=np.uint64)

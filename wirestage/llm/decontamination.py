@@ -28,7 +28,9 @@ from wirestage.llm.words import pieces, split_words
 WORD_BYTES = np.array([chr(b).isalnum() or b > 127 for b in range(128)] + [True] * 128)
 # Free positions between two documents, so that no passage spans them.
 GAP = 64
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 1 << 20
+# Segments that a task writes or reads at once.
+SEGMENTS_AT_ONCE = 8
 
 SEGMENT = "segment long, doc_ids array<{id}>, text_hashes array<long>, firsts array<int>, terms array<binary>, bounds array<int>, positions array<int>"
 HIT = "segment long, row int, doc_id {id}, text_hash long, n_words int, spans array<struct<start:int,end:int>>, items array<{item}>, near_items array<{item}>"
@@ -63,7 +65,7 @@ def index_documents(documents: DataFrame) -> DataFrame:
             segment += 1
 
     schema = SEGMENT.format(id=documents.schema["doc_id"].dataType.simpleString())
-    return written(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema), "word-index")
+    return written(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema), "word-index", SEGMENTS_AT_ONCE)
 
 
 class Passages:
@@ -176,7 +178,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     fewer words are one window; items and documents without words match
     nothing; an item without an id is reported as -1.  Ids may be numbers or
     texts.  Test items are searched in blocks of about ``block_bytes`` of text,
-    so the benchmark may have any size.  A task holds about 4 MB of documents,
+    so the benchmark may have any size.  A task holds about 8 MB of documents,
     and a longer one whole.
     """
     index = index_documents(documents)

@@ -13,14 +13,17 @@ from wirestage.session import temporary_tables, workspace
 MAX_BROADCAST_ROWS = 500_000
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """Write ``df`` into the cluster's shared folder and read it back.
 
     This cuts the lineage: later steps read files that every executor sees,
-    so a lost executor never makes an earlier step run again.
+    so a lost executor never makes an earlier step run again.  Writers and
+    readers hold a row group in memory; ``rows_at_once`` limits its rows, for
+    tables whose rows have megabytes each.
     """
     path = workspace(df.sparkSession, name)
-    df.write.parquet(path)
+    writer = df.write.option("parquet.block.row.count.limit", rows_at_once) if rows_at_once else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
