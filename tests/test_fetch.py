@@ -56,6 +56,29 @@ def test_failed_calls_are_tried_again_and_good_bodies_reused(spark, scratch):
     assert fetch(later) == {1: (2, 200, good(1)), 2: (1, 200, good(2))}
 
 
+def test_later_calls_do_not_plan_again(spark, scratch):
+    asked, answer = [], table_transport(service(spark))
+
+    def watched(wanted):
+        asked.append(wanted._jdf.queryExecution().optimizedPlan().toString())
+        return answer(wanted)
+
+    reqs = requests_df(spark, [("b1", "t", "en", None, 1), ("b1", "cut", "en", None, 1)])
+    got = fetch_pages(spark, reqs, watched, f"{scratch}/landing", calls=2)
+    assert len(asked) == 4 and not any(step in plan for plan in asked for step in ("Join", "Aggregate"))
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.topic, r.page, r.attempts) for r in got.collect()} == {("t", 1, 1), ("t", 2, 2), ("t", 3, 1), ("cut", 1, 2)}
+
+
+def test_repeated_requests_ask_once_and_those_without_topic_give_nothing(spark, scratch):
+    reqs = requests_df(spark, [("b1", "t", "en", None, 1)] * 2 + [("b1", "t", "en", 3, 1, 5), ("b1", None, "en", None, 1)])
+    for _ in range(2):
+        got = fetch_pages(spark, reqs, table_transport(service(spark)), f"{scratch}/landing", calls=1)
+        assert sorted((r.topic, r.page, r.error) for r in got.collect()) == [("t", 1, None), ("t", 2, "missing"), ("t", 3, None)]
+    landed = spark.read.parquet(f"{scratch}/landing").groupBy("topic", "page").count().collect()
+    assert {(r.topic, r.page): r["count"] for r in landed} == {("t", 1): 1, ("t", 2): 2, ("t", 3): 1, (None, 1): 2}
+
+
 def test_api_key_is_redacted():
     text = "GET https://api.example/v2/everything?q=x&apiKey=SECRET123&page=2 failed: SECRET123"
     out = _redact(text, "SECRET123")

http_fetch_pages: plan each call once

Symptom: The paginated fetch read its requests, page sizes and landed answers again for every call, and shuffled landed bodies to find the last answer of a page.
Evidence: Over 0.04 GB it read 258137 rows for 4271 pages, shuffled 633 MB and used 1244 task seconds a GB; the plans had 94 exchanges.
Fix: Settings, page counts and the pages still to call are written once and read by later calls. Only pages that were called more than once are compared for their last answer, and answers from a table are read only for first or only for later pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 619 -> 392 s, shuffle 6.50 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.45 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 274 -> 101 MB; at 6 GB of input CPU 2028 -> 1150 s, shuffle 38.86 -> 13.54 GB, spill 0.00 -> 0.00 GB, read 30.18 -> 20.58 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 303 -> 202 MB; with hot keys, at 1 GB of input CPU 599 -> 355 s, shuffle 5.74 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 3.29 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 274 -> 101 MB.

@@ -38,7 +38,7 @@ from wirestage.plans.reference_sql import (
     STAGING_COLS,
 )
 from wirestage.schemas import PAGE_KEY, REQUEST_KEY, STAGING_COLUMNS, STAGING_SCHEMA
-from wirestage.session import workspace
+from wirestage.session import kept, workspace
 from wirestage.sinks.batches import batch_table, replace_batches, write_by_batch
 from wirestage.sources.tables import read_table
 
@@ -63,13 +63,6 @@ def decode(latest: DataFrame) -> DataFrame:
     return decoded.select(*PAGE_KEY, "fetched_at", "status", "error", "answer", reason.alias("reason"))
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read again."""
-    path = workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def keep_latest(pages: DataFrame) -> DataFrame:
     """``decode`` of the latest landings, written once to the shared folder.
 

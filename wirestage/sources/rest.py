@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from wirestage.functions.responses import is_readable, parse_body
 from wirestage.operators.landing import latest_landings, latest_settings, page_counts
 from wirestage.schemas import PAGE_KEY, PAGE_SIZE, REQUEST_KEY
+from wirestage.session import kept
 
 ANSWER_SCHEMA = "batch_id string, topic string, language string, page int, status int, body string, error string"
 LANDING_SCHEMA = f"{ANSWER_SCHEMA}, attempt int, fetched_at timestamp, readable boolean"
@@ -165,19 +166,26 @@ def fetch_pages(
     ``page_size`` in ``page_sizes``, or the service's.  A page is called up to
     ``calls`` times until its body is readable.  Returns one row per fetched
     page with its last answer and the number of calls, ``attempts``.
+
+    Settings, page counts and the pages of each call are written to the shared
+    folder, so that later calls don't work them out again.
     """
     settings = latest_settings(requests)
     if page_sizes is not None:
         asked = page_sizes.where("page_size >= 1").groupBy(*REQUEST_KEY).agg(F.max("page_size").alias("page_size"))
         settings = settings.join(asked, REQUEST_KEY, "left").fillna(PAGE_SIZE, ["page_size"])
+    settings = kept(settings, "request-settings")
     sizes = [c for c in settings.columns if c == "page_size"]
-    _land(spark, settings.select(*REQUEST_KEY, *sizes, F.lit(1).alias("page")), transport, landing_path, calls)
-    counts = page_counts(_last_answers(spark, landing_path), settings)
+    # Appending nothing makes the folder.
+    spark.createDataFrame([], LANDING_SCHEMA).write.mode("append").parquet(landing_path)
+    _land(spark, settings.select(*REQUEST_KEY, *sizes, F.lit(1).alias("page")), "page = 1", transport, landing_path, calls)
+    first = _last_answers(_read_landed(spark, landing_path).where("page = 1"))
+    counts = kept(page_counts(first, settings), "page-counts")
     rest = counts.where("n_pages > 1").select(*REQUEST_KEY, F.explode(F.sequence(F.lit(2), "n_pages")).alias("page"))
-    _land(spark, rest.join(settings.select(*REQUEST_KEY, *sizes), REQUEST_KEY), transport, landing_path, calls)
+    _land(spark, rest.join(settings.select(*REQUEST_KEY, *sizes), REQUEST_KEY), "page > 1", transport, landing_path, calls)
     planned = counts.select(*REQUEST_KEY, F.coalesce("n_pages", F.lit(1)).alias("_n"))
     return (
-        _last_answers(spark, landing_path)
+        _last_answers(_read_landed(spark, landing_path))
         .join(planned, REQUEST_KEY)
         .where("page = 1 OR page <= _n")
         .select(*PAGE_KEY, F.col("attempt").alias("attempts"), "status", "body", "error")
@@ -185,26 +193,35 @@ def fetch_pages(
 
 
 def _read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
-    # Appending nothing makes the folder; any other read error is raised.
-    spark.createDataFrame([], LANDING_SCHEMA).write.mode("append").parquet(landing_path)
     return spark.read.schema(LANDING_SCHEMA).parquet(landing_path)
 
 
-def _last_answers(spark: SparkSession, landing_path: str) -> DataFrame:
-    """The last answer of every landed page, found without its body."""
-    landed = _read_landed(spark, landing_path)
-    last = landed.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "attempt")).alias("_last"))
-    return landed.join(last.select(*PAGE_KEY, "_last.*"), [*PAGE_KEY, "fetched_at", "attempt"])
+def _last_answers(landed: DataFrame) -> DataFrame:
+    """The last answer of every landed page.
 
+    Only pages that were called again have answers to leave out.  Their last
+    calls are written first, so that Spark knows their size and doesn't shuffle
+    the bodies if they are few.
+    """
+    call = F.struct("fetched_at", "attempt")
+    calls = landed.groupBy(*PAGE_KEY).agg(F.max(call).alias("_last"), F.count("*").alias("_n"))
+    again = kept(calls.where("_n > 1").drop("_n"), "last-calls")
+    return landed.join(again, PAGE_KEY, "left").where(F.col("_last").isNull() | (F.col("_last") == call)).drop("_last")
 
-def _land(spark: SparkSession, wanted: DataFrame, transport: Transport, landing_path: str, calls: int) -> None:
-    """Call the wanted pages that have no readable body yet; append the answers."""
+
+def _land(spark: SparkSession, wanted: DataFrame, which: str, transport: Transport, landing_path: str, calls: int) -> None:
+    """Call the wanted pages that have no readable body yet; append the answers.
+
+    ``which`` is a condition that all wanted pages meet.  A transport that
+    answers from a table reads only pages that meet it, too.
+    """
+    todo = wanted
     for attempt in range(1, calls + 1):
         good = _read_landed(spark, landing_path).where("readable").select(*PAGE_KEY)
-        todo = wanted.join(good, PAGE_KEY, "left_anti").withColumn("attempt", F.lit(attempt))
+        todo = kept(todo.join(good, PAGE_KEY, "left_anti"), "wanted-pages")
         if todo.isEmpty():
             return
-        answers = transport(todo).select(
+        answers = transport(todo.where(which).withColumn("attempt", F.lit(attempt))).select(
             *PAGE_KEY,
             "status",
             "body",
