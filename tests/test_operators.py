@@ -64,6 +64,24 @@ def test_record_ids_gap_free_in_order_with_heavy_repeats(spark):
     assert second == 11 + len(rows)
 
 
+def test_rows_are_counted_once_to_be_numbered(spark, monkeypatch):
+    df = spark.createDataFrame([("x", None, "d", 1)] * 2 + [(None, None, None, None)] * 2 + [("", "a", "d", 2)], SCHEMA)
+    checkpoint, read = type(df).checkpoint, []
+
+    def watched(rows, **how):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        read.extend(leaves.apply(i).nodeName() for i in range(leaves.size()))
+        return checkpoint(rows, **how)
+
+    monkeypatch.setattr(type(df), "checkpoint", watched)
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    out = sorted(assign_record_ids(df, ["k"]).collect())
+    assert [(r["idrecord"], r["k"]) for r in out] == [(1, None), (2, None), (3, ""), (4, "x"), (5, "x")]
+    # Each branch reads the kept counts, which are gone afterwards.
+    assert set(read) == {"InMemoryRelation"}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+
+
 def test_check_widths_chars_and_bytes(spark):
     df = spark.createDataFrame([(1, "éé", "ab"), (2, "abc", None), (3, "ab", "abc")], "idrecord long, author string, topic string")
     widths = {"author": 2, "topic": 2, "missing": 1}

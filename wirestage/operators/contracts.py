@@ -3,6 +3,7 @@ widths and primary keys."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wirestage.session import shared_root
@@ -35,6 +36,9 @@ def assign_record_ids(df: DataFrame, order_by, start=1, id_col: str = "idrecord"
     bounded broadcast) and each id is ``start + offset + position``.  No
     single-partition window is used.
 
+    Looking for very many copies, sampling the ranges and sorting each read the
+    counted rows, so these lie on the executors' disks until the sort is done.
+
     ``start`` may be an int or a Column expression.
     """
     spark = df.sparkSession
@@ -42,12 +46,16 @@ def assign_record_ids(df: DataFrame, order_by, start=1, id_col: str = "idrecord"
     cols = list(df.columns)
     named = [c for c in order_by if isinstance(c, str)]
     keys = [_order(c) for c in order_by] + [F.col(c).asc_nulls_first() for c in cols if c not in named]
-    copies = _expand(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")), cols)
-    ordered = (
-        copies.orderBy(*keys, F.col("_copy").asc())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.DISK_ONLY)
+    try:
+        ordered = (
+            _expand(counted, cols)
+            .orderBy(*keys, F.col("_copy").asc())
+            .withColumn("_pos", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        counted.unpersist()
     part = F.shiftright(F.col("_pos"), _ROW_BITS)
     offsets = (
         ordered.groupBy(part.alias("_part"))
