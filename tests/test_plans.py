@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wirestage.operators.topk import top_k_per_group
 from wirestage.plans.loading import clean
-from wirestage.plans.staging import stage
+from wirestage.plans.staging import run_batches, stage
 from wirestage.sources.tables import read_table
 
 
@@ -50,6 +50,16 @@ def test_kept_answers_are_not_decoded_or_shuffled_again(spark, data_root):
         assert "from_json" not in text and "body" not in text
 
 
+def test_kept_settings_batches_and_counts_are_not_worked_out_again(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    pages, requests = (read_table(spark, tables_dir, t) for t in ("response_pages", "news_requests"))
+    once, kept = stage(pages, requests), stage(pages, requests, keep=True)
+    for results in zip((once.settings, run_batches(once), once.counts), (kept.settings, run_batches(kept), kept.counts)):
+        assert sorted(map(repr, results[0].collect())) == sorted(map(repr, results[1].collect()))
+        text = plan_text(results[1])
+        assert "Exchange" not in text and "Join" not in text
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     df = read_table(spark, tables_dir, "article_warehouse").where(F.col("topic") == "x").select("idrecord")

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.pages import article, body, page_row, pages_df, requests_df
 from wirestage.operators.landing import latest_landings, latest_settings, page_counts, plan_pages
-from wirestage.plans.staging import stage
+from wirestage.plans.staging import run_batches, stage
 
 
 def test_page_plan_examples(spark):
@@ -67,3 +67,17 @@ def test_every_author_null_page_still_parses(spark):
     rows = stage(pages, requests_df(spark, [("b1", "t", "en", None, 0)])).rows.collect()
     assert len(rows) == 2 and all(r["author"] is None for r in rows)
     assert all(r["source_id"] is None for r in rows)
+
+
+def test_kept_results_equal_lazy_ones_for_repeats_and_nulls(spark):
+    # made-up pages: one landed twice, one is cut off, two lack a run or a topic
+    first = page_row("b1", "t", "en", 1, body(2, [article(1), article(2)]))
+    others = [("b1", "cut", "en", 1, '{"status":'), (None, "t", "en", 1, body(1, [article(3)])), ("b1", None, "en", 1, None)]
+    pages = pages_df(spark, [first, first, *(page_row(*o) for o in others)])
+    asked = [("b1", "t", "en", 5, 1), ("b1", "cut", "en", None, 1), (None, "t", "en", 1, 1), ("b1", None, "en", 1, None), ("", "t", "en", 1, 0)]
+    reqs = requests_df(spark, asked * 2)
+    lazy, kept = (stage(pages, reqs, keep=keep) for keep in (False, True))
+    for name in ("settings", "counts", "rows", "quarantine"):
+        assert sorted(map(repr, getattr(kept, name).collect())) == sorted(map(repr, getattr(lazy, name).collect()))
+    assert {r["batch_id"] for r in run_batches(kept).collect()} == {None, "", "b1"}
+    assert run_batches(kept).count() == 3 and kept.rows.count() == 2

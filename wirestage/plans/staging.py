@@ -48,6 +48,7 @@ class Stage:
     """The pieces of one staging run, all lazy DataFrames."""
 
     settings: DataFrame  # latest settings per request
+    batches: DataFrame  # batch ids of the requests
     latest: DataFrame  # latest landing per page, decoded
     counts: DataFrame  # planned page count per request
     counted: DataFrame  # latest landings of planned pages
@@ -88,11 +89,14 @@ def stage(pages: DataFrame, requests: DataFrame, load_ts=DEFAULT_LOAD_TS, keep:
     Only the latest landing of a page counts; a request's latest settings
     decide its page cap; page 1's total decides how many pages count; pages
     of unknown requests are ignored; unreadable pages add no rows.  ``keep``
-    writes the latest answers first, for runs that use several of the results.
+    writes what several of the results share first, for runs that use them:
+    settings, batch ids, latest answers and page counts.
     """
-    settings = latest_settings(requests)
+    share = kept if keep else lambda df, name: df
+    settings = share(latest_settings(requests), "request-settings")
+    batches = share(settings.select("batch_id").distinct(), "run-batches")
     latest = keep_latest(pages) if keep else decode(latest_landings(pages))
-    counts = page_counts(latest, settings)
+    counts = share(page_counts(latest, settings), "page-counts")
     counted = counted_landings(latest, counts)
     rows = normalize_articles(counted, load_ts)
     # Unreadable landings are filtered before anything wide happens; only
@@ -102,7 +106,7 @@ def stage(pages: DataFrame, requests: DataFrame, load_ts=DEFAULT_LOAD_TS, keep:
     depended_on = bad.where(
         (F.col("page") == 1) | ((F.col("page") >= 1) & (F.col("page") <= F.col("n_pages")))
     ).drop("n_pages")
-    return Stage(settings, latest, counts, counted, rows, depended_on)
+    return Stage(settings, batches, latest, counts, counted, rows, depended_on)
 
 
 def stage_batch_rows(pages: DataFrame, requests: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
@@ -122,7 +126,7 @@ def new_staging_table(spark: SparkSession, root: str) -> str:
 
 def run_batches(st: Stage) -> DataFrame:
     """The batch ids a staging run covers: those of its requests."""
-    return st.settings.select("batch_id").distinct()
+    return st.batches
 
 
 def write_stage(spark: SparkSession, st: Stage, root: str, staging_table: str | None = None) -> dict[str, str]:
